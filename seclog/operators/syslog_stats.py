@@ -84,7 +84,7 @@ def host_volume_anomaly(raw: DataFrame, first_ts, last_ts, z_min: float = 3.0) -
     s2 = F.sum(F.col("rows") * F.col("rows")).over(wh).cast("decimal(38,0)")
     h = F.lit(n_hours).cast("decimal(38,0)")
     df = per.withColumns({"_s1": s1, "_s2": s2})
-    mean = (F.col("_s1") / h).cast("double")
+    mean = F.col("_s1").cast("double") / F.lit(float(n_hours))
     var = ((F.col("_s2") * h - F.col("_s1") * F.col("_s1")).cast("double")) / float(n_hours * n_hours)
     df = df.withColumns({"mean": mean, "std": F.sqrt(F.greatest(var, F.lit(0.0)))})
     df = df.withColumn("z", (F.col("rows") - F.col("mean")) / F.col("std"))

@@ -52,6 +52,13 @@ def parse_sudo_fields(spark: SparkSession, root: str) -> DataFrame:
     return SL.sudo_rows(read_syslog(spark, root)).select(*SL.SUDO_COLUMNS)
 
 
+def sudo_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Privileged commands per host, user, target user and command: runs and first/last time."""
+    s = SL.sudo_rows(read_syslog(spark, root)).filter(F.col("parsed"))
+    return s.groupBy("host", "user", "sudo_user", "command").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def noise_sink(spark: SparkSession, root: str) -> DataFrame:
     return SL.noise_rows(read_syslog(spark, root))
 

@@ -85,16 +85,17 @@ def seconds_between(later, earlier) -> Column:
 
 
 def as_utc(value):
-    """A datetime (aware, UTC) from an aware/naive datetime or ISO text; naive means UTC."""
+    """An aware UTC datetime from ISO text (UTC unless it names an offset), a date (UTC
+    midnight) or a datetime. A naive datetime is local time, as PySpark returns them."""
     import datetime as dt
     if value is None:
         return None
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
     return value.astimezone(dt.timezone.utc)
 
 

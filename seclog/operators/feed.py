@@ -18,7 +18,10 @@ def latest_view(history: DataFrame) -> DataFrame:
     when resolved; other alert kinds keep NULL ``resolved``.
     """
     cols = S.ALERT_COLUMNS
-    order = F.struct(F.coalesce(F.col("resolved"), F.lit(False)), F.col("resolved_time"))
+    # Resolved first, then the latest resolution; the remaining keys only make the pick
+    # deterministic when versions of one id disagree.
+    order = F.struct(F.coalesce(F.col("resolved"), F.lit(False)), F.col("resolved_time"),
+                     F.col("ts"), F.col("rule"), F.col("host"), F.col("message"))
     return (history.groupBy("alert_id")
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
             .select("_r.*"))

@@ -59,6 +59,12 @@ def rank_connections(rows: DataFrame, limit: int = 10, max_hosts: int | None = 5
                      max_sources: int | None = 100) -> DataFrame:
     """Alerts from ``(run_at, host, rhost)`` rows (rhost NULL for rows that only rank hosts)."""
     counts = rows.groupBy("run_at", "host", "rhost").agg(F.count(F.lit(1)).alias("n"))
+    return rank_counts(counts, limit, max_hosts, max_sources)
+
+
+def rank_counts(counts: DataFrame, limit: int = 10, max_hosts: int | None = 500,
+                max_sources: int | None = 100) -> DataFrame:
+    """Alerts from counted ``(run_at, host, rhost, n)`` groups."""
     w_host = Window.partitionBy("run_at", "host")
     ranked = counts.withColumns({
         "host_rows": F.sum("n").over(w_host),

@@ -45,6 +45,11 @@ def usb_alerts(beats: DataFrame, run_at=None, window: str = "1 minute", every: s
     else:
         rows = ev.withColumn("run_at", F.explode(runs_covering(F.col("ts"), window_us, every_us)))
     counts = rows.groupBy("run_at", F.col("host.name").alias("host")).agg(F.count(F.lit(1)).alias("n"))
+    return rank_usb_hosts(counts, max_hosts)
+
+
+def rank_usb_hosts(counts: DataFrame, max_hosts: int | None = 10) -> DataFrame:
+    """Alerts from counted ``(run_at, host, n)`` groups: the busiest ``max_hosts`` per run."""
     if max_hosts is not None:
         w = Window.partitionBy("run_at").orderBy(F.col("n").desc(), F.col("host").asc())
         counts = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_hosts)

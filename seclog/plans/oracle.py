@@ -478,7 +478,8 @@ latest as (
     {'alert_id': alert_id, 'rule': rule, 'ts': ts, 'host': host, 'message': message, 'count': count,
      'connections': connections, 'port': port, 'resolved': resolved, 'resolved_time': resolved_time,
      'probe_id': probe_id, 'user': "user", 'tty': tty, 'pwd': pwd, 'sudo_user': sudo_user, 'command': command},
-    (coalesce(resolved, false), coalesce(epoch_us(resolved_time), -9223372036854775807))))
+    (coalesce(resolved, false), coalesce(epoch_us(resolved_time), -9223372036854775807), epoch_us(ts), rule,
+     host, message)))
   from alert_history group by alert_id
 )
 """

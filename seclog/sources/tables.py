@@ -40,12 +40,30 @@ def read_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "alert_history")
 
 
-def stream_input(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A folder of Parquet files read as a stream with a declared schema."""
+def stream_input(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet read as a stream with a declared schema: a folder that files land in, or one file.
+
+    The file source watches folders; a single file is addressed through a glob that
+    matches only itself.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(_as_stream_path(spark, path))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A delivered table read as a stream."""
+    return stream_input(spark, input_path(root, name), INPUTS[name], max_files)
+
+
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -3,7 +3,8 @@
 The values are sorted globally (range partitioning splits a hot group over many
 partitions), each row gets its position from ``monotonically_increasing_id`` after the
 sort, and per-(group, partition) counts turn positions into ranks within the group.
-The sorted copy is checkpointed once so both passes see the same ids.
+The sorted copy is materialised once and read by both passes; recomputing a lost
+block re-reads the same sorted shuffle output, so positions map to the same values.
 """
 
 from __future__ import annotations
@@ -11,20 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclog.session import checkpoint_root
+from pyspark import StorageLevel
 
 _LOW_BITS = (1 << 33) - 1
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
     """``key, out``: the middle value per group, the mean of the two middle ones for an even count."""
-    checkpoint_root(df.sparkSession)
     v = df.filter(F.col(value).isNotNull()).select(key, value)
     ids = (v.orderBy(key, value)
            .withColumn("_id", F.monotonically_increasing_id())
            .withColumns({"_p": F.shiftright(F.col("_id"), 33), "_i": F.col("_id").bitwiseAND(F.lit(_LOW_BITS))})
            .drop("_id")
-           .checkpoint(eager=True))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    ids.count()
     parts = ids.groupBy(key, "_p").agg(F.min("_i").alias("_lo"), F.count(F.lit(1)).alias("_n"))
     wk = Window.partitionBy(key)
     parts = parts.withColumns({

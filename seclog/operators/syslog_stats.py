@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +55,9 @@ def header_time(date: str = "date", ts: str = "ts"):
 
 def clock_skew_by_host(raw: DataFrame, late_after_s: float = 300.0) -> DataFrame:
     """Arrival time minus header time per host: rows, median/max/min delay, late rows."""
-    df = parse_header(raw).filter(F.col("header_ok"))
-    df = df.withColumn("delay", (micros("ts") - micros(header_time())) / F.lit(float(SECOND_US)))
+    df = (parse_header(raw).filter(F.col("header_ok"))
+          .select("host", ((micros("ts") - micros(header_time())) / F.lit(float(SECOND_US))).alias("delay"))
+          .persist(StorageLevel.MEMORY_AND_DISK))
     stats = df.groupBy("host").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("delay").alias("max_delay_s"),

@@ -16,6 +16,12 @@ from seclog.functions.timecols import utc_day
 from seclog.sources.tables import read_table
 
 
+# The siem table has one more partition level: who wrote the rows. Ingest writes sudo
+# lines, rules write alerts; reprocessing a date range replaces only the ingest part.
+SIEM_INGEST = "siem/source=ingest"
+SIEM_RULES = "siem/source=rules"
+
+
 def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
@@ -65,10 +71,10 @@ def append_alerts(alerts: DataFrame, store: str, batch_id: str, known_ids: DataF
     known = known_ids if known_ids is not None else stored_alert_ids(spark, store)
     fresh = new_alerts(alerts, known).persist(StorageLevel.MEMORY_AND_DISK)
     if not fresh.isEmpty():
-        write_batch(fresh, store, "siem", batch_id)
+        write_batch(fresh, store, SIEM_RULES, batch_id)
     return fresh
 
 
 def append_versions(rows: DataFrame, store: str, batch_id: str) -> None:
     """Append new versions of existing alerts (incident resolutions) as their own batch."""
-    write_batch(rows, store, "siem", batch_id)
+    write_batch(rows, store, SIEM_RULES, batch_id)

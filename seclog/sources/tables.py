@@ -73,9 +73,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def with_partitions(schema: T.StructType) -> T.StructType:
+def with_partitions(schema: T.StructType, source: bool = False) -> T.StructType:
     names = {f.name for f in schema.fields}
     fields = list(schema.fields)
+    if source:
+        fields.append(T.StructField("source", T.StringType()))
     if "event_date" not in names:
         fields.append(T.StructField("event_date", T.DateType()))
     fields.append(T.StructField("batch_id", T.StringType()))
@@ -87,7 +89,7 @@ def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType)
 
     Filters on event_date prune partitions. A table that does not exist yet reads as empty.
     """
-    full = with_partitions(schema)
+    full = with_partitions(schema, source=(name == "siem"))
     path = f"{store.rstrip('/')}/{name}"
     if not _exists(spark, path):
         return spark.createDataFrame([], full)

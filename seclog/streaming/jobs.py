@@ -30,7 +30,7 @@ from seclog.operators import syslog as SL
 from seclog.operators.ssh import counted_rows, rank_counts
 from seclog.operators.windows import rank_usb_hosts, select_channels
 from seclog.session import ship_package
-from seclog.sources.store import write_batch
+from seclog.sources.store import SIEM_INGEST, SIEM_RULES, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -69,7 +69,7 @@ def ingest_batch(raw: DataFrame, store: str, bid: str) -> None:
     routed = SL.ingest_rows(raw).persist()
     try:
         write_batch(routed.filter(F.col("destination") == "syslog").select(*S.INGEST_COLUMNS), store, "syslog", bid)
-        write_batch(sudo_siem_rows(routed), store, "siem", bid)
+        write_batch(sudo_siem_rows(routed), store, SIEM_INGEST, bid)
     finally:
         routed.unpersist()
 
@@ -125,7 +125,7 @@ def ssh_alert_stream(stored_stream: DataFrame, store: str, checkpoint: str, dela
     def batch(df, epoch):
         closed = df.select(_run_at().alias("run_at"), "host", "rhost", "n")
         alerts = rank_counts(closed, limit, max_hosts, max_sources)
-        write_batch(alerts, store, "siem", batch_id(wr, epoch))
+        write_batch(alerts, store, SIEM_RULES, batch_id(wr, epoch))
     return _start(counts, batch, checkpoint, trigger)
 
 
@@ -145,7 +145,7 @@ def usb_alert_stream(beats_stream: DataFrame, store: str, checkpoint: str, delay
 
     def batch(df, epoch):
         closed = df.filter(F.col("n") > 0).select(_run_at().alias("run_at"), "host", "n")
-        write_batch(rank_usb_hosts(closed, max_hosts), store, "siem", batch_id(wr, epoch))
+        write_batch(rank_usb_hosts(closed, max_hosts), store, SIEM_RULES, batch_id(wr, epoch))
     return _start(counts, batch, checkpoint, trigger)
 
 
@@ -218,7 +218,10 @@ def advance_service(key, batches, state: GroupState):
         last_ts, last_pid, open_id, open_pid, open_ts = state.get
     else:
         last_ts = last_pid = open_id = open_pid = open_ts = None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts_us", "probe_id"], kind="mergesort")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True).sort_values(["ts_us", "probe_id"], kind="mergesort")
     if last_ts is not None:
         later = (pdf["ts_us"] > last_ts) | ((pdf["ts_us"] == last_ts) & (pdf["probe_id"] > last_pid))
         pdf = pdf[later]
@@ -257,7 +260,7 @@ def availability_stream(probes_stream: DataFrame, store: str, checkpoint: str, t
     wr = writer or writer_name("availability-stream", checkpoint)
 
     def batch(df, epoch):
-        write_batch(change_rows(df), store, "siem", batch_id(wr, epoch))
+        write_batch(change_rows(df), store, SIEM_RULES, batch_id(wr, epoch))
     return _start(availability_changes(probes_stream), batch, checkpoint, trigger)
 
 

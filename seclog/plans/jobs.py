@@ -116,7 +116,8 @@ def availability_round_job(spark: SparkSession, store: str, probes: DataFrame, r
     bid = f"availability-round-{int(start.timestamp() * 1_000_000) // MINUTE_US}"
     before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid))
     changes = AV.availability_step(probes, before, start).persist()
-    ST.write_batch(changes.withColumn("rule", F.lit("availability")), store, ST.SIEM_RULES, bid)
+    if not changes.isEmpty():
+        ST.write_batch(changes.withColumn("rule", F.lit("availability")), store, ST.SIEM_RULES, bid)
     incidents = before.filter(F.col("rule") == "availability")
     return AV.apply_changes(incidents, changes)
 

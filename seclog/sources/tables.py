@@ -93,4 +93,6 @@ def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType)
     path = f"{store.rstrip('/')}/{name}"
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
+    # Writers add folders below the table; drop any listing of it cached in this session.
+    spark.catalog.refreshByPath(path)
     return spark.read.schema(full).option("basePath", path).parquet(path)

@@ -40,6 +40,9 @@ CONNECTION_CLOSED = "Connection (.*) by (" + IP + ") port (" + INT + ") "
 # sudo command line: exactly three spaces after the colon (so only six-character names parse).
 SUDO_COMMAND = ":   (" + NAME + ") : TTY=(.*) ; PWD=(.*) ; USER=(" + NAME + ") ; COMMAND=(.*)"
 
+# A refused sudo attempt (any padding): user, refusal text, then the usual fields.
+SUDO_REFUSAL = r"^: +(\S+) : ([^;]*?) ; TTY=(.*) ; PWD=(.*) ; USER=(\S+) ; COMMAND=(.*)$"
+
 # Branch guards in file order; the first guard the body contains picks the branch.
 GUARD_PAM = "pam_unix(sshd:auth):"
 GUARD_PAM_USER = " user="
@@ -60,6 +63,11 @@ USB_EVENT_IDS = (2003, 2004, 2006, 2010, 2100, 2101, 2105, 2106)
 # Device path inside a driver event message, e.g. USB\VID_1234&PID_ABCD\SERIAL.
 USB_DEVICE = r"USB\\VID_[0-9A-Fa-f]{4}&PID_[0-9A-Fa-f]{4}\\[^ .]+"
 
+# Windows failed logon (event 4625): the account that failed and the remote address.
+FAILED_LOGON_EVENT_ID = 4625
+FAILED_LOGON_ACCOUNT = r"Account For Which Logon Failed:\s+Account Name:\s+(\S+)"
+FAILED_LOGON_SOURCE = r"Source Network Address:\s+(\S+)"
+
 # Shipped Windows channels; Application events only within the recent retention window.
 ALWAYS_SHIPPED_CHANNELS = (
     "Security", "System", "Microsoft-Windows-DriverFrameworks-UserMode/Operational",

@@ -363,3 +363,34 @@ def quarantine(raw: DataFrame) -> DataFrame:
               .otherwise(F.lit("no_header")))
     return df.select("ts", "sender_ip", "message", reason.alias("reason"),
                      F.octet_length(msg).cast("int").alias("bytes"))
+
+
+def sudo_refusals(raw: DataFrame) -> DataFrame:
+    """Refused sudo attempts per host, user and refusal, whatever the name padding.
+
+    ``reason`` is the logged refusal without its leading count ('incorrect password
+    attempts', 'user NOT in sudoers', ...); ``attempts`` adds up those counts (1 when the
+    line has none); ``targets`` and ``commands`` count the distinct target users and
+    commands asked for.
+    """
+    rest = F.col("rest")
+    rows = with_parsed(stored_syslog(raw).filter(F.col("program") == "sudo"),
+                       user=extract(rest, P.SUDO_REFUSAL, 1))
+    rows = rows.filter(F.col("user").isNotNull()).withColumns({
+        "_why": F.regexp_extract(rest, P.SUDO_REFUSAL, 2),
+        "sudo_user": F.regexp_extract(rest, P.SUDO_REFUSAL, 5),
+        "command": F.regexp_extract(rest, P.SUDO_REFUSAL, 6),
+    })
+    n = F.regexp_extract(F.col("_why"), r"^([0-9]+) ", 1)
+    rows = rows.withColumns({
+        "reason": F.regexp_replace(F.col("_why"), r"^[0-9]+ ", ""),
+        "_n": F.when(n == "", F.lit(1)).otherwise(n.try_cast("long")),
+    })
+    return rows.groupBy("host", "user", "reason").agg(
+        F.count(F.lit(1)).alias("refusals"),
+        F.sum("_n").cast("long").alias("attempts"),
+        F.count_distinct("sudo_user").alias("targets"),
+        F.count_distinct("command").alias("commands"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )

@@ -519,6 +519,31 @@ having sum(syslog_rows) + sum(ssh_records) + sum(ssh_failures) + sum(sudo_comman
   + sum(usb_events) > 0
 """
 
+_REFUSAL = _q(P.SUDO_REFUSAL)
+SUDO_REFUSALS_SQL = "with " + HEADER_CTE + f""",
+r as (
+  select host, ts, regexp_extract(rest, {_REFUSAL}, 1) as "user", regexp_extract(rest, {_REFUSAL}, 2) as why,
+    regexp_extract(rest, {_REFUSAL}, 5) as sudo_user, regexp_extract(rest, {_REFUSAL}, 6) as command
+  from stored where program = 'sudo' and regexp_matches(rest, {_REFUSAL})
+)
+select host, "user", regexp_replace(why, '^[0-9]+ ', '') as reason, count(*) as refusals,
+  sum(coalesce(try_cast(nullif(regexp_extract(why, '^([0-9]+) ', 1), '') as bigint), 1)) as attempts,
+  count(distinct sudo_user) as targets, count(distinct command) as commands, min(ts) as first_ts, max(ts) as last_ts
+from r group by all
+"""
+
+WINDOWS_FAILED_LOGONS_SQL = f"""
+with f as (
+  select host.name as host, nullif(regexp_extract(message, {_q(P.FAILED_LOGON_ACCOUNT)}, 1), '') as account,
+    nullif(regexp_extract(message, {_q(P.FAILED_LOGON_SOURCE)}, 1), '') as source, {_day('ts')} as day,
+    log_name, record_number, ts
+  from win_events where event_id = {P.FAILED_LOGON_EVENT_ID} and message is not null
+)
+select host, account, source, day, count(distinct (log_name, record_number)) as failures, min(ts) as first_ts,
+  max(ts) as last_ts
+from f group by all
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "ingest_syslog": INGEST_SYSLOG_SQL,
@@ -560,4 +585,6 @@ ORACLE_SQL = {
     "open_incidents": OPEN_INCIDENTS_SQL,
     "alert_counts_daily": ALERT_COUNTS_DAILY_SQL,
     "host_daily_rollup": HOST_DAILY_ROLLUP_SQL,
+    "sudo_refusals": SUDO_REFUSALS_SQL,
+    "windows_failed_logons": WINDOWS_FAILED_LOGONS_SQL,
 }

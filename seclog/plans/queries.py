@@ -59,6 +59,11 @@ def sudo_audit(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def sudo_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """Refused sudo attempts (wrong password, not in sudoers, ...) per host, user and reason."""
+    return SL.sudo_refusals(read_syslog(spark, root))
+
+
 def noise_sink(spark: SparkSession, root: str) -> DataFrame:
     return SL.noise_rows(read_syslog(spark, root))
 
@@ -236,6 +241,11 @@ def windows_event_summary(spark: SparkSession, root: str) -> DataFrame:
     return WN.event_summary(read_windows_events(spark, root))
 
 
+def windows_failed_logons(spark: SparkSession, root: str) -> DataFrame:
+    """Windows failed logons (event 4625) per host, account, source address and day."""
+    return WN.failed_logons(read_windows_events(spark, root))
+
+
 def dedup_win_events(spark: SparkSession, root: str) -> DataFrame:
     return WN.dedup_events(read_windows_events(spark, root))
 

@@ -96,3 +96,29 @@ def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType)
     # Writers add folders below the table; drop any listing of it cached in this session.
     spark.catalog.refreshByPath(path)
     return spark.read.schema(full).option("basePath", path).parquet(path)
+
+
+def read_syslog_lines(spark: SparkSession, path: str, sender_ip: str | None = None) -> DataFrame:
+    """Landed syslog text files, one received line per row, as ``raw_syslog``.
+
+    ``ts`` is the file's modification time (when the collector wrote it); the sender is
+    the given address, else a ``sender=<address>`` folder in the file's path.
+    """
+    from pyspark.sql import functions as F
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_modification_time").alias("ts"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("value").alias("message"))
+    sender = F.lit(sender_ip) if sender_ip else F.nullif(F.regexp_extract("_path", r"sender=([^/]+)", 1), F.lit(""))
+    return lines.select("ts", F.lit("syslog").alias("type"), sender.alias("sender_ip"), "message")
+
+
+WIN_EVENTS_JSON = T.StructType(
+    [T.StructField("@timestamp", T.TimestampType())] + [f for f in S.WIN_EVENTS.fields if f.name != "ts"])
+
+
+def read_windows_json(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Windows events shipped as JSON lines (``@timestamp`` for the event time), declared schema."""
+    reader = spark.readStream if stream else spark.read
+    df = reader.schema(WIN_EVENTS_JSON).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX").json(path)
+    return df.withColumnRenamed("@timestamp", "ts").select(*[f.name for f in S.WIN_EVENTS.fields])

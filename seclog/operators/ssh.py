@@ -65,11 +65,12 @@ def rank_connections(rows: DataFrame, limit: int = 10, max_hosts: int | None = 5
 def rank_counts(counts: DataFrame, limit: int = 10, max_hosts: int | None = 500,
                 max_sources: int | None = 100) -> DataFrame:
     """Alerts from counted ``(run_at, host, rhost, n)`` groups."""
-    w_host = Window.partitionBy("run_at", "host")
+    # One partitioning and one ordering for both window functions: a single sort.
+    w_host = Window.partitionBy("run_at", "host").orderBy(
+        F.col("rhost").isNull(), F.col("n").desc(), F.col("rhost").asc())
     ranked = counts.withColumns({
-        "host_rows": F.sum("n").over(w_host),
-        "src_rank": F.row_number().over(
-            w_host.orderBy(F.col("rhost").isNull(), F.col("n").desc(), F.col("rhost").asc())),
+        "host_rows": F.sum("n").over(w_host.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "src_rank": F.row_number().over(w_host),
     })
     keep = F.col("rhost").isNotNull()
     if max_sources is not None:

@@ -19,9 +19,27 @@ def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One delivered table, ``<root>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(root, name))
+def read_input(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """One delivered table, ``<root>/<name>.parquet`` (a file or a folder of files).
+
+    A small table stored as a single row group scans as one task; ``spread`` then deals
+    its rows over the session's cores so parsing runs in parallel. Large tables have
+    more splits than cores and are read as they are, with no extra shuffle.
+    """
+    df = spark.read.schema(INPUTS[name]).parquet(input_path(root, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Hash a scan that has fewer partitions than the session has cores over all cores.
+
+    The hash is on ``ts`` (nearly unique), which needs no sort, unlike a round robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        key = "ts" if "ts" in df.columns else df.columns[0]
+        return df.repartition(cores, key)
+    return df
 
 
 def read_syslog(spark: SparkSession, root: str) -> DataFrame:
@@ -53,8 +71,16 @@ def stream_input(spark: SparkSession, path: str, schema: T.StructType, max_files
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A delivered table read as a stream."""
-    return stream_input(spark, input_path(root, name), INPUTS[name], max_files)
+    """A delivered table read as a stream.
+
+    A table delivered as one file arrives as one task per micro-batch; its rows are then
+    dealt over the session's cores (a folder of many files is read as it is).
+    """
+    path = input_path(root, name)
+    df = stream_input(spark, path, INPUTS[name], max_files)
+    if _as_stream_path(spark, path) != path:
+        df = df.repartition(spark.sparkContext.defaultParallelism, "ts")
+    return df
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:

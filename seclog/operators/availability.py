@@ -36,25 +36,42 @@ def distinct_checks(probes: DataFrame) -> DataFrame:
 
 def with_previous_state(checks: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     """Add ``prev_up``: ``is_up`` of the service's previous check by (ts, probe_id), NULL for the first."""
-    df = checks.withColumn("_b", F.floor(micros("ts") / F.lit(bucket_us)))
+    return neighbour(checks, SERVICE, "is_up", "prev_up", "previous", bucket_us)
+
+
+def neighbour(df: DataFrame, keys: list[str], value: str, out: str, direction: str,
+              bucket_us: int = HOUR_US) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row of the same keys by (ts, probe_id).
+
+    Rows are cut into time buckets. Inside a bucket a lag/lead finds the neighbour; at a
+    bucket's edge it comes from the nearest non-empty bucket before (after), found by a
+    window over one row per bucket. No window ever holds all rows of a key.
+    """
+    d = df.withColumn("_b", F.floor(micros("ts") / F.lit(bucket_us)))
     order = F.struct("ts", "probe_id")
-    last = df.groupBy(*SERVICE, "_b").agg(F.max_by("is_up", order).alias("_last"))
-    prev_bucket = last.withColumn(
-        "_prev_bucket_up", F.lag("_last").over(Window.partitionBy(*SERVICE).orderBy("_b"))).drop("_last")
-    joined = df.join(prev_bucket, [*SERVICE, "_b"], "inner")
-    w = Window.partitionBy(*SERVICE, "_b").orderBy("ts", "probe_id")
-    return (joined.withColumn("prev_up", F.coalesce(F.lag("is_up").over(w), F.col("_prev_bucket_up")))
-            .drop("_b", "_prev_bucket_up"))
+    prev = direction == "previous"
+    edge = (F.max_by if prev else F.min_by)(value, order)
+    per_bucket = d.groupBy(*keys, "_b").agg(edge.alias("_edge"))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    per_bucket = per_bucket.withColumn(
+        "_across", (F.lag if prev else F.lead)("_edge").over(wb)).drop("_edge")
+    joined = d.join(per_bucket, [*keys, "_b"], "inner")
+    w = Window.partitionBy(*keys, "_b").orderBy("ts", "probe_id")
+    inside = (F.lag if prev else F.lead)(value).over(w)
+    return joined.withColumn(out, F.coalesce(inside, F.col("_across"))).drop("_b", "_across")
 
 
 def incident_history(probes: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
-    """Every outage incident rebuilt from the checks (see the module docstring)."""
+    """Every outage incident rebuilt from the checks (see the module docstring).
+
+    A flapping service can change state at almost every check, so the resolution time
+    (the next transition) is found with the same bucketed neighbour search.
+    """
     checks = usable_checks(probes)
     prev = with_previous_state(checks, bucket_us)
     transitions = prev.filter(F.col("is_up") != F.coalesce(F.col("prev_up"), F.lit(True)))
-    w = Window.partitionBy(*SERVICE).orderBy("ts", "probe_id")
-    inc = (transitions.withColumn("_next_ts", F.lead("ts").over(w))
-           .filter(~F.col("is_up")))
+    inc = neighbour(transitions.select("ts", "probe_id", "host", "port", "is_up"), SERVICE, "ts", "_next_ts",
+                    "next", bucket_us).filter(~F.col("is_up"))
     return inc.select(
         incident_alert_id().alias("alert_id"),
         "host", "port", "probe_id", "ts",

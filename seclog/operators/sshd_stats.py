@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclog.functions.timecols import DAY_US, duration_us, micros, utc_day
+from seclog.functions.timecols import HOUR_US, duration_us, micros, utc_day
 
 FAILURE = "failure"
 SUCCESS = "successful"
@@ -109,26 +109,26 @@ def new_source_for_user(records: DataFrame) -> DataFrame:
     """First accepted login of a user from each address, when the user had logged in before.
 
     ``prior_logins`` (the user's accepted logins strictly earlier) is a prefix count: per
-    user and day an aggregate, a window over the day rows, and a window inside one
-    (user, day) - never a window over all of a user's logins.
+    user and hour an aggregate, a window over the hour rows, and a window inside one
+    (user, hour) - never a window over all of a user's logins.
     """
     succ = records.filter(F.col("authentication") == SUCCESS).select("user", "rhost", "host", "ts")
     first = (succ.groupBy("user", "rhost")
              .agg(F.min_by(F.struct("ts", "host"), F.struct("ts", "host")).alias("_f"))
              .select("user", "rhost", "_f.ts", "_f.host"))
-    day = F.floor(micros("ts") / F.lit(DAY_US))
-    daily = succ.groupBy("user", day.alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-    daily = daily.withColumn("_before_day", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("user").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    hour = F.floor(micros("ts") / F.lit(HOUR_US))
+    hourly = succ.groupBy("user", hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+    hourly = hourly.withColumn("_before_hour", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("user").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     marks = first.select("user", "rhost", "host", "ts", F.lit(0).alias("_w"))
     logins = succ.select("user", F.lit(None).cast("string").alias("rhost"), F.lit(None).cast("string").alias("host"),
                          "ts", F.lit(1).alias("_w"))
     both = marks.withColumn("_first", F.lit(True)).unionByName(logins.withColumn("_first", F.lit(False)))
-    both = both.withColumns({"_d": day, "_t": micros("ts")})
-    w = Window.partitionBy("user", "_d").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    within = both.withColumn("_in_day", F.coalesce(F.sum("_w").over(w), F.lit(0))).filter(F.col("_first"))
-    out = within.join(daily.select("user", "_d", "_before_day"), ["user", "_d"], "inner")
-    return (out.withColumn("prior_logins", (F.col("_before_day") + F.col("_in_day")).cast("long"))
+    both = both.withColumns({"_h": hour, "_t": micros("ts")})
+    w = Window.partitionBy("user", "_h").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    within = both.withColumn("_in_hour", F.coalesce(F.sum("_w").over(w), F.lit(0))).filter(F.col("_first"))
+    out = within.join(hourly.select("user", "_h", "_before_hour"), ["user", "_h"], "inner")
+    return (out.withColumn("prior_logins", (F.col("_before_hour") + F.col("_in_hour")).cast("long"))
             .filter(F.col("prior_logins") > 0)
             .select("user", "rhost", "ts", "host", "prior_logins"))
 

@@ -43,3 +43,22 @@ def host_daily_rollup(raw: DataFrame, win: DataFrame, event_ids=P.USB_EVENT_IDS)
         t = F.col(c) > 0
         any_activity = t if any_activity is None else (any_activity | t)
     return agg.filter(any_activity)
+
+
+def cross_platform_brute_force(records: DataFrame, failed_logon_events: DataFrame) -> DataFrame:
+    """Addresses that failed both SSH and Windows logons within the same UTC hour.
+
+    Each side is first reduced to one row per (address, hour), so the join never pairs
+    individual attempts: ssh_failures / ssh_hosts from failed sshd records,
+    windows_failures / windows_hosts from failed Windows logons (resent copies once).
+    """
+    from seclog.functions.timecols import utc_hour
+    from seclog.operators.windows import failed_logon_rows
+    ssh = (records.filter((F.col("authentication") == "failure") & (F.col("rhost") != ""))
+           .groupBy(F.col("rhost").alias("address"), utc_hour("ts").alias("hour"))
+           .agg(F.count(F.lit(1)).alias("ssh_failures"), F.count_distinct("host").alias("ssh_hosts")))
+    win = (failed_logon_rows(failed_logon_events).filter(F.col("source").isNotNull())
+           .groupBy(F.col("source").alias("address"), utc_hour("ts").alias("hour"))
+           .agg(F.count_distinct("host_name", "log_name", "record_number").alias("windows_failures"),
+                F.count_distinct("host_name").alias("windows_hosts")))
+    return ssh.join(win, ["address", "hour"], "inner")

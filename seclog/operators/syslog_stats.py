@@ -89,7 +89,7 @@ def host_volume_anomaly(raw: DataFrame, first_ts, last_ts, z_min: float = 3.0) -
     mean = F.col("_s1").cast("double") / F.lit(float(n_hours))
     var = ((F.col("_s2") * h - F.col("_s1") * F.col("_s1")).cast("double")) / float(n_hours * n_hours)
     df = df.withColumns({"mean": mean, "std": F.sqrt(F.greatest(var, F.lit(0.0)))})
-    df = df.withColumn("z", (F.col("rows") - F.col("mean")) / F.col("std"))
+    df = df.withColumn("z", F.when(F.col("std") > 0, (F.col("rows") - F.col("mean")) / F.col("std")))
     return df.filter((F.col("std") > 0) & (F.col("z") >= z_min)).select("host", "hour", "rows", "mean", "std", "z")
 
 

@@ -85,18 +85,24 @@ def usb_devices(events: DataFrame, event_ids=P.USB_EVENT_IDS) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"))
 
 
-def failed_logons(events: DataFrame) -> DataFrame:
-    """Windows failed logons per host, account, source address and UTC day.
-
-    Resent copies (same host, channel and record number) count once.
-    """
+def failed_logon_rows(events: DataFrame) -> DataFrame:
+    """Failed Windows logons (event 4625) with the failing account and the remote address."""
     msg = F.col("message")
     ev = events.filter((F.col("event_id") == P.FAILED_LOGON_EVENT_ID) & msg.isNotNull())
-    ev = ev.withColumns({
+    return ev.withColumns({
+        "host_name": F.col("host.name"),
         "account": F.nullif(F.regexp_extract(msg, P.FAILED_LOGON_ACCOUNT, 1), F.lit("")),
         "source": F.nullif(F.regexp_extract(msg, P.FAILED_LOGON_SOURCE, 1), F.lit("")),
     })
-    return ev.groupBy(F.col("host.name").alias("host"), "account", "source", utc_day("ts").alias("day")).agg(
+
+
+def failed_logons(events: DataFrame) -> DataFrame:
+    """Windows failed logons per host, account, source address and UTC day.
+
+    Resent copies (same host, channel and record number) count once.
+    """
+    ev = failed_logon_rows(events)
+    return ev.groupBy(F.col("host_name").alias("host"), "account", "source", utc_day("ts").alias("day")).agg(
         F.count_distinct("log_name", "record_number").alias("failures"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

@@ -544,6 +544,25 @@ select host, account, source, day, count(distinct (log_name, record_number)) as
 from f group by all
 """
 
+CROSS_PLATFORM_BRUTE_FORCE_SQL = "with " + RECORDS_CTE + f""",
+s as (
+  select rhost as address, {_floor('ts', 3_600_000_000)} as hour, count(*) as ssh_failures,
+    count(distinct host) as ssh_hosts
+  from records where authentication = 'failure' and rhost <> '' group by all
+),
+w as (
+  select nullif(regexp_extract(message, {_q(P.FAILED_LOGON_SOURCE)}, 1), '') as address,
+    {_floor('ts', 3_600_000_000)} as hour, host.name as host_name, log_name, record_number
+  from win_events where event_id = {P.FAILED_LOGON_EVENT_ID} and message is not null
+),
+wa as (
+  select address, hour, count(distinct (host_name, log_name, record_number)) as windows_failures,
+    count(distinct host_name) as windows_hosts
+  from w where address is not null group by all
+)
+select * from s join wa using (address, hour)
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "ingest_syslog": INGEST_SYSLOG_SQL,
@@ -587,4 +606,5 @@ ORACLE_SQL = {
     "host_daily_rollup": HOST_DAILY_ROLLUP_SQL,
     "sudo_refusals": SUDO_REFUSALS_SQL,
     "windows_failed_logons": WINDOWS_FAILED_LOGONS_SQL,
+    "cross_platform_brute_force": CROSS_PLATFORM_BRUTE_FORCE_SQL,
 }

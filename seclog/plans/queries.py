@@ -125,6 +125,11 @@ def host_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.host_daily_rollup(read_syslog(spark, root), read_windows_events(spark, root))
 
 
+def cross_platform_brute_force(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses failing both SSH and Windows logons within one UTC hour."""
+    return reports.cross_platform_brute_force(_records(spark, root), read_windows_events(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # SSH
 # ---------------------------------------------------------------------------

@@ -148,3 +148,24 @@ def test_login_model_flags_held_out_oddities(spark):
     out = login_anomalies(recs, T0 + dt.timedelta(days=31)).orderBy(F.col("score").desc()).collect()
     assert out[0]["rhost"] == "203.0.113.9" and out[0]["anomalous"] and out[0]["new_source"]
     assert not out[1]["anomalous"]
+
+
+def test_cross_platform_brute_force_joins_per_hour(spark):
+    """Made-up rows: 198.51.100.4 fails on SSH and on Windows in the same hour."""
+    from seclog.operators.reports import cross_platform_brute_force
+    from tests.helpers import at, win_rows
+    recs = spark.createDataFrame(
+        [(at(minutes=5 + i), f"h{i % 2}", "198.51.100.4", "root", "failure", "m") for i in range(4)]
+        + [(at(hours=3), "h1", "198.51.100.9", "root", "failure", "m")],
+        "ts timestamp, host string, rhost string, user string, authentication string, message string")
+    msg = ("An account failed to log on.\n\nAccount For Which Logon Failed:\n\tAccount Name:\t\tbob\n\n"
+           "Network Information:\n\tSource Network Address:\t198.51.100.4")
+    win = win_rows(spark, [(at(minutes=30), 4625, "PC1", "Security", 7, msg),
+                           (at(minutes=30), 4625, "PC1", "Security", 7, msg),
+                           (at(minutes=40), 4625, "PC2", "Security", 8, msg),
+                           (at(hours=3), 4624, "PC1", "Security", 9, msg)])
+    out = [r.asDict() for r in cross_platform_brute_force(recs, win).collect()]
+    assert len(out) == 1
+    r = out[0]
+    assert (r["address"], r["ssh_failures"], r["ssh_hosts"], r["windows_failures"], r["windows_hosts"]) == (
+        "198.51.100.4", 4, 2, 2, 2)

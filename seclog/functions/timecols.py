@@ -33,21 +33,11 @@ def micros(c) -> Column:
     return F.unix_micros(col_of(c))
 
 
-def from_micros(c) -> Column:
-    return F.timestamp_micros(c)
-
-
 def floor_time(c, step_us: int) -> Column:
     m = micros(c)
     return F.timestamp_micros(m - F.pmod(m, F.lit(step_us)))
 
 
-def ceil_time(c, step_us: int) -> Column:
-    m = micros(c)
-    rem = F.pmod(m, F.lit(step_us))
-    return F.timestamp_micros(F.when(rem == 0, m).otherwise(m - rem + F.lit(step_us)))
-
-
 def utc_day(c) -> Column:
     """UTC calendar day of a timestamp."""
     m = micros(c)

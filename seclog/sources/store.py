@@ -73,8 +73,3 @@ def append_alerts(alerts: DataFrame, store: str, batch_id: str, known_ids: DataF
     if not fresh.isEmpty():
         write_batch(fresh, store, SIEM_RULES, batch_id)
     return fresh
-
-
-def append_versions(rows: DataFrame, store: str, batch_id: str) -> None:
-    """Append new versions of existing alerts (incident resolutions) as their own batch."""
-    write_batch(rows, store, SIEM_RULES, batch_id)

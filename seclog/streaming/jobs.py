@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupState
 from seclog import schemas as S
 from seclog.functions import patterns as P
 from seclog.functions.alerts import sudo_alert_id
-from seclog.functions.timecols import duration_us
 from seclog.operators import syslog as SL
 from seclog.operators.ssh import counted_rows, rank_counts
 from seclog.operators.windows import rank_usb_hosts, select_channels
@@ -262,7 +261,3 @@ def availability_stream(probes_stream: DataFrame, store: str, checkpoint: str, t
     def batch(df, epoch):
         write_batch(change_rows(df), store, SIEM_RULES, batch_id(wr, epoch))
     return _start(availability_changes(probes_stream), batch, checkpoint, trigger)
-
-
-def stream_lateness_us(delay: str) -> int:
-    return duration_us(delay)

@@ -127,3 +127,41 @@ def test_export_writes_one_line_per_alert(spark, data_dir, scratch):
     latest = Q.incident_latest_view(spark, root)
     jobs.export_alerts_json_job(latest, f"{scratch}/json")
     assert spark.read.text(f"{scratch}/json").count() == latest.count()
+
+
+def test_usb_jobs_append_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    win = spark.read.schema(S.WIN_EVENTS).parquet(f"{root}/win_events.parquet")
+    jobs.ingest_windows_job(win, scratch, "beats-1", win.agg(F.max("ts")).first()[0])
+    replay = Q.usb_alerts_replay(spark, root)
+    tick = replay.groupBy("ts").count().orderBy(F.col("count").desc()).first()["ts"]
+    n = jobs.usb_alerts_job(spark, scratch, tick, "usb-run-1").count()
+    assert n == replay.filter(F.col("ts") == tick).count() > 0
+    assert jobs.usb_alerts_job(spark, scratch, tick, "usb-run-2").count() == 0
+    rest = jobs.usb_replay_job(spark, scratch, "usb-replay-1").count()
+    assert rest == replay.count() - n
+    assert jobs.usb_replay_job(spark, scratch, "usb-replay-2").count() == 0
+
+
+def test_ssh_replay_job_appends_once(spark, data_dir, scratch):
+    jobs.ingest_syslog_job(raw(spark, data_dir), scratch, "ingest-1")
+    n = jobs.ssh_replay_job(spark, scratch, "ssh-replay-1").count()
+    assert n == Q.ssh_alerts_replay(spark, f"{data_dir}/sf0.001").count()
+    assert jobs.ssh_replay_job(spark, scratch, "ssh-replay-2").count() == 0
+
+
+def test_feed_and_side_tables_are_stored_by_day(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    fd = Q.security_feed(spark, root)
+    jobs.security_feed_job(fd, scratch, "feed-1")
+    jobs.security_feed_job(fd, scratch, "feed-1")
+    stored = read_table(spark, scratch, "siem", S.SIEM)
+    assert stored.count() == fd.count()
+    assert os.listdir(f"{scratch}/siem/source=rules")[0].startswith("event_date=")
+    noise = Q.noise_sink(spark, root)
+    jobs.side_table_job(noise, scratch, "noise", "noise-1")
+    back = read_table(spark, scratch, "noise", noise.schema)
+    assert back.count() == noise.count()
+    quarantine = Q.raw_input_validation(spark, root)
+    jobs.side_table_job(quarantine, scratch, "quarantine", "q-1")
+    assert read_table(spark, scratch, "quarantine", quarantine.schema).count() == quarantine.count()

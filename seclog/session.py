@@ -70,21 +70,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
-    Only the Python-side operators (the stateful availability stream) need it; the zip
-    is handed to ``addPyFile``, which distributes it to every executor.
+    Only the Python-side operators (the stateful availability stream) need it. The
+    package is zipped in memory, written under the shared checkpoint folder and handed
+    to ``addPyFile``, which distributes it to every executor.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_seclog_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="seclog-pkg-"), "seclog.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith((".py", ".sql")):
+            for f in sorted(files):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.join("seclog", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(out)
+    target = f"{run_folder(spark, 'package')}/seclog.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     sc._seclog_shipped = True

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with the rows a DuckDB query expects."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def duck_rows(con, sql: str, cols: list[str]):
     rows = cur.fetchall()
     missing = [c for c in cols if c not in names]
     if missing:
-        raise AssertionError(f"reference lacks columns {missing}; has {names}")
+        raise AssertionError(f"expected rows lack columns {missing}; have {names}")
     idx = [names.index(c) for c in cols]
     return [tuple(norm(r[i]) for i in idx) for r in rows]
 
@@ -105,5 +105,5 @@ def diff(df, con, sql: str, show: int = 5) -> str | None:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:show]
     only_b = list((cb - ca).elements())[:show]
-    return (f"spark {len(a)} rows, reference {len(b)} rows; columns {cols}\n"
-            f"  only in spark: {only_a}\n  only in reference: {only_b}")
+    return (f"spark {len(a)} rows, expected {len(b)} rows; columns {cols}\n"
+            f"  only in spark: {only_a}\n  only expected: {only_b}")

@@ -176,7 +176,7 @@ def test_step_resolves_only_the_oldest(spark):
 
 
 def fold(checks):
-    """Plain-Python reference: run the rule check by check from an empty state."""
+    """Plain-Python version: run the rule check by check from an empty state."""
     out, open_ = [], {}
     for ts, pid, host, port, up in sorted(checks, key=lambda c: (c[2], c[3], c[0], c[1])):
         key = (host, port)
@@ -198,7 +198,7 @@ def test_history_equals_sequential_fold(spark, data_dir):
 
 
 def replay_fold(checks, stored):
-    """Plain-Python reference of the minute-by-minute rounds from the stored incidents."""
+    """Plain-Python version of the minute-by-minute rounds from the stored incidents."""
     state = {r["alert_id"]: dict(r) for r in stored}
     minute = dt.timedelta(minutes=1)
     by_minute = {}

@@ -169,3 +169,15 @@ def test_cross_platform_brute_force_joins_per_hour(spark):
     r = out[0]
     assert (r["address"], r["ssh_failures"], r["ssh_hosts"], r["windows_failures"], r["windows_hosts"]) == (
         "198.51.100.4", 4, 2, 2, 2)
+
+
+def test_components_on_a_long_chain(spark):
+    """A made-up chain h00 - a00 - h01 - a01 - ... labelled from the far end still converges."""
+    edges = []
+    for i in range(40):
+        edges.append((f"h{39 - i:02d}", f"a{i:02d}"))
+        edges.append((f"h{39 - i - 1:02d}" if i < 39 else "h00", f"a{i:02d}"))
+    df = spark.createDataFrame(edges, "host string, rhost string").distinct()
+    out = graph.connected_components(df).collect()
+    assert {r["component"] for r in out} == {"h00"}
+    assert {r["size"] for r in out} == {80}

@@ -132,7 +132,10 @@ def test_export_writes_one_line_per_alert(spark, data_dir, scratch):
 def test_usb_jobs_append_once(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     win = spark.read.schema(S.WIN_EVENTS).parquet(f"{root}/win_events.parquet")
-    jobs.ingest_windows_job(win, scratch, "beats-1", win.agg(F.max("ts")).first()[0])
+    latest = win.agg(F.max("ts")).first()[0]
+    jobs.ingest_windows_job(win, scratch, "beats-1", latest)
+    jobs.ingest_windows_job(win, scratch, "beats-1", latest)
+    assert read_table(spark, scratch, "beats", S.WIN_EVENTS).count() == Q.ingest_windows_events(spark, root).count()
     replay = Q.usb_alerts_replay(spark, root)
     tick = replay.groupBy("ts").count().orderBy(F.col("count").desc()).first()["ts"]
     n = jobs.usb_alerts_job(spark, scratch, tick, "usb-run-1").count()

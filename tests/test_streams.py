@@ -121,3 +121,28 @@ def test_late_usb_row_is_not_counted_by_the_stream(spark, scratch):
     assert got == {"PC1"}
     replay = {r["host"] for r in usb_alerts(spark.read.parquet(src), run_at=None).collect()}
     assert replay == {"PC1", "PC3"}
+
+
+def test_usb_and_windows_ingest_streams_resume(spark, data_dir, scratch):
+    from seclog.operators.windows import select_channels, usb_alerts
+    win = spark.read.schema(S.WIN_EVENTS).parquet(f"{data_dir}/sf0.01/win_events.parquet")
+    run_at = win.agg(F.max("ts")).first()[0]
+    src = f"{scratch}/src"
+    first, second = win.filter(F.col("ts") < "2026-03-05"), win.filter(~(F.col("ts") < "2026-03-05"))
+    stage(first, src, 2)
+    for _ in range(2):
+        jobs.ingest_windows_stream(stream_input(spark, src, S.WIN_EVENTS, 1), f"{scratch}/store", f"{scratch}/ck1",
+                                   run_at).awaitTermination()
+        jobs.usb_alert_stream(select_channels(stream_input(spark, src, S.WIN_EVENTS, 1), run_at), f"{scratch}/store",
+                              f"{scratch}/ck2").awaitTermination()
+        if second is not None:
+            stage(second, src, 2)
+            second = None
+    beats = read_table(spark, f"{scratch}/store", "beats", S.WIN_EVENTS).select(*S.BEATS_COLUMNS)
+    assert same(beats, select_channels(win, run_at).select(*S.BEATS_COLUMNS))
+    got = read_alerts(spark, f"{scratch}/store", "usb", S.USB_ALERT_COLUMNS)
+    b = select_channels(win, run_at)
+    latest = b.agg(F.max("ts")).first()[0]
+    expect = usb_alerts(b, run_at=None).filter(F.unix_micros("ts") + F.lit(60_000_000) < F.unix_micros(F.lit(latest)))
+    assert got.count() == got.select("alert_id").distinct().count()
+    assert same(got, expect)

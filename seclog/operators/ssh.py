@@ -64,7 +64,14 @@ def rank_connections(rows: DataFrame, limit: int = 10, max_hosts: int | None = 5
 
 def rank_counts(counts: DataFrame, limit: int = 10, max_hosts: int | None = 500,
                 max_sources: int | None = 100) -> DataFrame:
-    """Alerts from counted ``(run_at, host, rhost, n)`` groups."""
+    """Alerts from counted ``(run_at, host, rhost, n)`` groups.
+
+    One window over (run, host) gives both the host total and the address ranks, so the
+    counted groups are read once: the rows were already collapsed to one per address, so
+    a window holds one run's distinct addresses of one host. (Computing the total as a
+    separate aggregate would allow a partial top-k, but Spark then parses the raw rows
+    twice, once per branch.)
+    """
     # One partitioning and one ordering for both window functions: a single sort.
     w_host = Window.partitionBy("run_at", "host").orderBy(
         F.col("rhost").isNull(), F.col("n").desc(), F.col("rhost").asc())

@@ -139,19 +139,19 @@ def success_after_failures(records: DataFrame, limit: int = 10, window: str = "1
     Failures are counted per (host, address, time bucket of one window): each failure is
     also copied into the next bucket, so a range frame inside one bucket sees every
     failure that can fall in a login's window. A hot pair is spread over its buckets.
+    Failures and logins come out of one pass over the records (one ``explode``).
     """
     w_us = duration_us(window)
     bucket = F.floor(micros("ts") / F.lit(w_us))
-    fails = (records.filter(F.col("authentication") == FAILURE)
-             .groupBy("host", "rhost", "ts").agg(F.count(F.lit(1)).alias("_f"))
-             .withColumn("_b", F.explode(F.array(bucket, bucket + F.lit(1)))))
-    fails = fails.select("host", "rhost", "ts", "_b", "_f", F.lit(None).cast("string").alias("user"),
-                         F.lit(False).alias("_s"))
-    succ = records.filter(F.col("authentication") == SUCCESS).select(
-        "host", "rhost", "ts", bucket.alias("_b"), F.lit(0).cast("long").alias("_f"), "user", F.lit(True).alias("_s"))
-    both = fails.unionByName(succ).withColumn("_t", micros("ts"))
+    is_fail = F.col("authentication") == FAILURE
+    rows = records.filter(F.col("authentication").isin(FAILURE, SUCCESS)).select(
+        "host", "rhost", "ts", "user",
+        F.col("authentication") == SUCCESS,
+        is_fail.cast("long"),
+        F.explode(F.when(is_fail, F.array(bucket, bucket + F.lit(1))).otherwise(F.array(bucket))),
+    ).toDF("host", "rhost", "ts", "user", "_s", "_f", "_b").withColumn("_t", micros("ts"))
     frame = Window.partitionBy("host", "rhost", "_b").orderBy("_t").rangeBetween(-(w_us - 1), 0)
-    return (both.withColumn("failures", F.sum("_f").over(frame))
+    return (rows.withColumn("failures", F.sum("_f").over(frame))
             .filter(F.col("_s") & (F.col("failures") >= limit))
             .select("ts", "host", "rhost", "user", F.col("failures").cast("long").alias("failures")))
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.functions import patterns as P
 from seclog.functions.timecols import DAY_US, HOUR_US, SECOND_US, as_utc, micros, utc_day, utc_hour
-from seclog.operators.quantiles import exact_median
+from seclog.operators.quantiles import median_from_positions, sorted_positions
 from seclog.operators.syslog import parse_header, with_priority
 
 
@@ -54,17 +53,22 @@ def header_time(date: str = "date", ts: str = "ts"):
 
 
 def clock_skew_by_host(raw: DataFrame, late_after_s: float = 300.0) -> DataFrame:
-    """Arrival time minus header time per host: rows, median/max/min delay, late rows."""
+    """Arrival time minus header time per host: rows, median/max/min delay, late rows.
+
+    Delays are sorted once (for the exact median) and the other figures are read from the
+    same sorted copy, so the raw lines are parsed once.
+    """
     df = (parse_header(raw).filter(F.col("header_ok"))
-          .select("host", ((micros("ts") - micros(header_time())) / F.lit(float(SECOND_US))).alias("delay"))
-          .persist(StorageLevel.MEMORY_AND_DISK))
-    stats = df.groupBy("host").agg(
+          .select("host", ((micros("ts") - micros(header_time())) / F.lit(float(SECOND_US))).alias("delay")))
+    pos = sorted_positions(df.fillna({"delay": float("nan")}), "host", "delay")
+    valid = F.when(~F.isnan("delay"), F.col("delay"))
+    stats = pos.groupBy("host").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max("delay").alias("max_delay_s"),
-        F.min("delay").alias("min_delay_s"),
-        F.sum((F.col("delay") > late_after_s).cast("long")).alias("late_rows"),
+        F.max(valid).alias("max_delay_s"),
+        F.min(valid).alias("min_delay_s"),
+        F.sum((valid > late_after_s).cast("long")).alias("late_rows"),
     )
-    med = exact_median(df, "host", "delay", "median_delay_s")
+    med = median_from_positions(pos.filter(~F.isnan("delay")), "host", "delay", "median_delay_s")
     return (stats.join(med, "host", "left")
             .select("host", "rows", "median_delay_s", "max_delay_s", "min_delay_s",
                     F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")))

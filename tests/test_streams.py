@@ -146,3 +146,26 @@ def test_usb_and_windows_ingest_streams_resume(spark, data_dir, scratch):
     expect = usb_alerts(b, run_at=None).filter(F.unix_micros("ts") + F.lit(60_000_000) < F.unix_micros(F.lit(latest)))
     assert got.count() == got.select("alert_id").distinct().count()
     assert same(got, expect)
+
+
+def test_gap_statuses_and_ordered_deliveries(spark, scratch):
+    import datetime as dt
+
+    from seclog.streaming.runs import _gap, deliver_in_order
+    from tests.helpers import at
+    cols = "host string, ts timestamp, count bigint, connections array<struct<rhost:string,count:bigint>>"
+    replay = spark.createDataFrame([("h1", at(minutes=10), 10, [("a", 10)]), ("h2", at(minutes=10), 12, [("a", 12)]),
+                                    ("h3", at(minutes=10), 11, [("a", 11)]), ("h4", at(hours=5), 10, [("a", 10)])],
+                                   cols)
+    emitted = spark.createDataFrame([("h1", at(minutes=10), 10, [("a", 10)]), ("h2", at(minutes=10), 11, [("a", 11)]),
+                                     ("h5", at(minutes=15), 10, [("a", 10)])], cols)
+    got = {r["host"]: r["status"] for r in _gap("ssh", replay, emitted, at(hours=5, minutes=0, seconds=30),
+                                                60_000_000, True).collect()}
+    assert got == {"h2": "changed", "h3": "lost", "h4": "open", "h5": "extra"}
+    rows = spark.createDataFrame([(at(minutes=i), "syslog", "s", f"m{i}") for i in range(40)],
+                                 "ts timestamp, type string, sender_ip string, message string").coalesce(1)
+    seen = []
+    for k in deliver_in_order(rows, f"{scratch}/in", 4):
+        seen.append(spark.read.parquet(f"{scratch}/in").count())
+    assert seen[-1] == 40 and seen == sorted(seen) and len(seen) == 4
+    assert isinstance(dt, object)

@@ -149,8 +149,6 @@ def test_usb_and_windows_ingest_streams_resume(spark, data_dir, scratch):
 
 
 def test_gap_statuses_and_ordered_deliveries(spark, scratch):
-    import datetime as dt
-
     from seclog.streaming.runs import _gap, deliver_in_order
     from tests.helpers import at
     cols = "host string, ts timestamp, count bigint, connections array<struct<rhost:string,count:bigint>>"
@@ -168,4 +166,3 @@ def test_gap_statuses_and_ordered_deliveries(spark, scratch):
     for k in deliver_in_order(rows, f"{scratch}/in", 4):
         seen.append(spark.read.parquet(f"{scratch}/in").count())
     assert seen[-1] == 40 and seen == sorted(seen) and len(seen) == 4
-    assert isinstance(dt, object)

@@ -105,7 +105,9 @@ def test_replay_equals_single_runs(spark):
     singles = []
     for k in range(0, 20):
         singles += run(spark, lines, run_at=T0 + dt.timedelta(minutes=5 * k), limit=5, max_hosts=2, max_sources=3)
-    key = lambda a: (a["ts"], a["host"])
+    def key(a):
+        return a["ts"], a["host"]
+
     assert sorted(replay, key=key) == sorted(singles, key=key)
     assert all(a["count"] == sum(c["count"] for c in a["connections"]) for a in replay)
 

@@ -73,3 +73,29 @@ def append_alerts(alerts: DataFrame, store: str, batch_id: str, known_ids: DataF
     if not fresh.isEmpty():
         write_batch(fresh, store, SIEM_RULES, batch_id)
     return fresh
+
+
+def compact_days(spark: SparkSession, store: str, name: str, schema, dates: list, batch_id: str,
+                 files_per_day: int = 1) -> None:
+    """Rewrite each listed day of a table as one batch of ``files_per_day`` files.
+
+    Streams leave one batch folder per micro-batch. The day's rows are first copied to a
+    staging folder made by this call, the day folder is then overwritten from that copy
+    (reading and overwriting one path in a single job is not allowed), and the staging
+    folder is removed. Rows are unchanged; only their files and batch folder change.
+    """
+    import uuid
+
+    from seclog.sources.tables import read_table
+    staging = f"{store.rstrip('/')}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
+    data_cols = [f.name for f in schema.fields if f.name not in ("event_date", "batch_id", "source")]
+    table = read_table(spark, store, name, schema)
+    for d in dates:
+        day = table.filter(F.col("event_date") == F.lit(d)).select(*data_cols)
+        day.repartition(files_per_day).write.mode("overwrite").parquet(f"{staging}/{d.isoformat()}")
+    for d in dates:
+        copy = spark.read.schema(day.schema).parquet(f"{staging}/{d.isoformat()}")
+        replace_dates(copy.withColumn("event_date", F.lit(d)), store, name, batch_id, [d])
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -168,3 +168,21 @@ def test_feed_and_side_tables_are_stored_by_day(spark, data_dir, scratch):
     quarantine = Q.raw_input_validation(spark, root)
     jobs.side_table_job(quarantine, scratch, "quarantine", "q-1")
     assert read_table(spark, scratch, "quarantine", quarantine.schema).count() == quarantine.count()
+
+
+def test_compaction_keeps_rows_and_leaves_one_batch(spark, data_dir, scratch):
+    from seclog.sources.store import compact_days
+    r = raw(spark, data_dir)
+    for i in range(3):
+        jobs.ingest_syslog_job(r.filter(F.pmod(F.unix_micros("ts"), F.lit(3)) == i), scratch, f"micro-{i}")
+    before = sorted(map(tuple, read_table(spark, scratch, "syslog", S.INGEST_ROWS).drop("batch_id").collect()))
+    day = dt.date(2026, 3, 4)
+    compact_days(spark, scratch, "syslog", S.INGEST_ROWS, [day], "compacted-1")
+    after = read_table(spark, scratch, "syslog", S.INGEST_ROWS)
+    assert sorted(map(tuple, after.drop("batch_id").collect())) == before
+    def batches(day):
+        return sorted(d for d in os.listdir(f"{scratch}/syslog/event_date={day}") if not d.startswith("_"))
+
+    assert batches("2026-03-04") == ["batch_id=compacted-1"]
+    assert len(batches("2026-03-05")) == 3
+    assert not os.listdir(f"{scratch}/_staging")

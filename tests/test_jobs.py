@@ -181,7 +181,7 @@ def test_compaction_keeps_rows_and_leaves_one_batch(spark, data_dir, scratch):
     after = read_table(spark, scratch, "syslog", S.INGEST_ROWS)
     assert sorted(map(tuple, after.drop("batch_id").collect())) == before
     def batches(day):
-        return sorted(d for d in os.listdir(f"{scratch}/syslog/event_date={day}") if not d.startswith("_"))
+        return sorted(d for d in os.listdir(f"{scratch}/syslog/event_date={day}") if not d.startswith(("_", ".")))
 
     assert batches("2026-03-04") == ["batch_id=compacted-1"]
     assert len(batches("2026-03-05")) == 3

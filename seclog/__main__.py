@@ -5,6 +5,8 @@ Commands
   tick       --input ROOT --store STORE --at TIME         run every rule due at one tick
   replay     --store STORE --batch ID                     replay the SSH and USB rules over the store
   reprocess  --input ROOT --store STORE --first DAY --last DAY --batch ID
+  compact    --store STORE --name TABLE --first DAY --last DAY --batch ID
+                                                          rewrite days written by many micro-batches
   export     --input ROOT --out FOLDER                    one JSON line per stored alert
   query      --input ROOT --name NAME --out FOLDER        write one query's result as Parquet
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m seclog", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("command", choices=["ingest", "tick", "replay", "reprocess", "export", "query"])
+    p.add_argument("command", choices=["ingest", "tick", "replay", "reprocess", "compact", "export", "query"])
     p.add_argument("--input")
     p.add_argument("--store")
     p.add_argument("--batch")
@@ -57,6 +59,15 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.command == "reprocess":
         jobs.reprocess_syslog_range_job(read_syslog(spark, args.input), args.store, args.first, args.last,
                                         args.batch)
+    elif args.command == "compact":
+        import datetime as dt
+
+        from seclog import schemas as S
+        from seclog.sources.store import compact_days
+        schema = {"syslog": S.INGEST_ROWS, "beats": S.WIN_EVENTS}[args.name]
+        first, last = dt.date.fromisoformat(args.first), dt.date.fromisoformat(args.last)
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        compact_days(spark, args.store, args.name, schema, days, args.batch)
     elif args.command == "export":
         jobs.export_alerts_json_job(feed.latest_view(read_alert_history(spark, args.input)), args.out)
     elif args.command == "query":

@@ -563,6 +563,62 @@ wa as (
 select * from s join wa using (address, hour)
 """
 
+
+_SSH_REPLAY_RUNS = """runs as (select host, rhost, unnest([first_run, first_run + 300000000]) as run from ticks),"""
+_SSH_SINGLE_RUN = """tick as (
+  select case when m % 300000000 = 0 then m else m - m % 300000000 + 300000000 end as run
+  from (select max(epoch_us(ts)) as m from raw_syslog)
+),
+runs as (
+  select host, rhost, tick.run from counted, tick
+  where epoch_us(ts) > tick.run - 600000000 and epoch_us(ts) <= tick.run
+),"""
+assert _SSH_REPLAY_RUNS in SSH_RUNS_CTE
+SSH_ALERTS_RUN_SQL = "with " + SSH_RUNS_CTE.replace(_SSH_REPLAY_RUNS, _SSH_SINGLE_RUN) + """
+select host, count, connections, message, ts, rule, alert_id from ssh_alerts
+"""
+
+USB_ALERTS_RUN_SQL = "with " + BEATS_CTE + f""",
+tick as (
+  select case when m % 60000000 = 0 then m else m - m % 60000000 + 60000000 end as run
+  from (select max(epoch_us(ts)) as m from win_events)
+),
+c as (
+  select tick.run, host.name as host, count(*) as n from beats, tick
+  where event_id in ({_USB_IDS}) and host.name is not null
+    and epoch_us(ts) > tick.run - 60000000 and epoch_us(ts) <= tick.run
+  group by all
+),
+r as (select *, row_number() over (partition by run order by n desc, host) as rk from c)
+select host, {_q(P.USB_MESSAGE)} as message, {_from_us('run')} as ts, 'usb' as rule,
+  sha256('usb|' || host || '|' || cast(run as varchar)) as alert_id
+from r where rk <= 10
+"""
+
+AVAILABILITY_STEP_SQL = "with " + LATEST_CTE + """,
+rs as (select max(epoch_us(ts)) - max(epoch_us(ts)) % 60000000 as s from probes),
+rc as (
+  select host, port, unnest(arg_max({'is_up': is_up, 'ts': ts, 'probe_id': probe_id}, (epoch_us(ts), probe_id)))
+  from probes, rs
+  where is_up is not null and epoch_us(ts) >= rs.s and epoch_us(ts) < rs.s + 60000000
+  group by host, port
+),
+op as (
+  select host, port, arg_min({'alert_id': alert_id, 'ts': ts, 'message': message, 'probe_id': probe_id},
+                             (epoch_us(ts), alert_id)) as o
+  from latest where rule = 'availability' and resolved = false group by host, port
+),
+j as (select rc.*, op.o from rc left join op using (host, port))
+select sha256('availability|' || host || '|' || cast(port as varchar) || '|' || cast(probe_id as varchar) || '|'
+         || cast(epoch_us(ts) as varchar)) as alert_id,
+  host, port, probe_id, ts, 'Host is unreachable.' as message, false as resolved,
+  cast(null as timestamptz) as resolved_time, 'open' as change
+from j where not is_up and o is null
+union all
+select o.alert_id, host, port, o.probe_id, o.ts, o.message, true, ts, 'resolve'
+from j where is_up and o is not null
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "ingest_syslog": INGEST_SYSLOG_SQL,
@@ -607,4 +663,7 @@ ORACLE_SQL = {
     "sudo_refusals": SUDO_REFUSALS_SQL,
     "windows_failed_logons": WINDOWS_FAILED_LOGONS_SQL,
     "cross_platform_brute_force": CROSS_PLATFORM_BRUTE_FORCE_SQL,
+    "ssh_alerts_run": SSH_ALERTS_RUN_SQL,
+    "usb_alerts_run": USB_ALERTS_RUN_SQL,
+    "availability_step": AVAILABILITY_STEP_SQL,
 }

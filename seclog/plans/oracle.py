@@ -619,6 +619,50 @@ select o.alert_id, host, port, o.probe_id, o.ts, o.message, true, ts, 'resolve'
 from j where is_up and o is not null
 """
 
+_SUDO_PART = SUDO_CTE[len(HEADER_CTE):]
+_NULL_ALERT = {
+    "count": "cast(null as bigint)", "connections": "cast(null as struct(rhost varchar, count bigint)[])",
+    "port": "cast(null as integer)", "resolved": "cast(null as boolean)",
+    "resolved_time": "cast(null as timestamptz)", "probe_id": "cast(null as bigint)",
+    "user": "cast(null as varchar)", "tty": "cast(null as varchar)", "pwd": "cast(null as varchar)",
+    "sudo_user": "cast(null as varchar)", "command": "cast(null as varchar)",
+}
+
+
+def _feed_select(source: str, given: dict[str, str]) -> str:
+    cols = ["rule", "alert_id", "ts", "host", "message", "count", "connections", "port", "resolved",
+            "resolved_time", "probe_id", "user", "tty", "pwd", "sudo_user", "command"]
+    exprs = [f'{given.get(c, _NULL_ALERT.get(c, c))} as "{c}"' for c in cols]
+    return "select " + ", ".join(exprs) + " from " + source
+
+
+SECURITY_FEED_SQL = "with " + SSH_RUNS_CTE + _SUDO_PART + "," + BEATS_CTE + f""",
+usb_c as (
+  select case when epoch_us(ts) % 60000000 = 0 then epoch_us(ts)
+              else epoch_us(ts) - epoch_us(ts) % 60000000 + 60000000 end as run, host.name as host
+  from beats where event_id in ({_USB_IDS}) and host.name is not null
+),
+usb_n as (select run, host, count(*) as n from usb_c group by all),
+usb_alerts as (
+  select host, run, row_number() over (partition by run order by n desc, host) as rk from usb_n
+),
+""" + INCIDENTS_CTE + "\n" + " union all ".join([
+    _feed_select("sudo_fields", {
+        "rule": "'sudo'",
+        "alert_id": "sha256('sudo|' || host || '|' || cast(epoch_us(ts) as varchar) || '|' || message)",
+        "user": '"user"', "tty": "tty", "pwd": "pwd", "sudo_user": "sudo_user", "command": "command"}),
+    _feed_select("ssh_alerts", {"rule": "'ssh'", "count": "count", "connections": "connections"}),
+    _feed_select("usb_alerts where rk <= 10", {
+        "rule": "'usb'", "alert_id": "sha256('usb|' || host || '|' || cast(run as varchar))",
+        "ts": _from_us("run"), "message": _q(P.USB_MESSAGE)}),
+    _feed_select("incidents", {"rule": "'availability'", "port": "port", "resolved": "resolved",
+                               "resolved_time": "resolved_time", "probe_id": "probe_id"}),
+])
+
+WRITE_ALERTS_IDEMPOTENT_SQL = ("with feed as (" + SECURITY_FEED_SQL + ")\n"
+                               "select distinct on (alert_id) * from feed "
+                               "where alert_id not in (select alert_id from alert_history)")
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "ingest_syslog": INGEST_SYSLOG_SQL,
@@ -666,4 +710,6 @@ ORACLE_SQL = {
     "ssh_alerts_run": SSH_ALERTS_RUN_SQL,
     "usb_alerts_run": USB_ALERTS_RUN_SQL,
     "availability_step": AVAILABILITY_STEP_SQL,
+    "security_feed": SECURITY_FEED_SQL,
+    "write_alerts_idempotent": WRITE_ALERTS_IDEMPOTENT_SQL,
 }

@@ -663,6 +663,12 @@ WRITE_ALERTS_IDEMPOTENT_SQL = ("with feed as (" + SECURITY_FEED_SQL + ")\n"
                                "select distinct on (alert_id) * from feed "
                                "where alert_id not in (select alert_id from alert_history)")
 
+APPLY_INCIDENT_UPDATES_SQL = ("with " + LATEST_CTE + ", st as (" + AVAILABILITY_STEP_SQL + ")\n"
+                              "select alert_id, host, port, probe_id, ts, message, resolved, resolved_time "
+                              "from latest where rule = 'availability' and alert_id not in (select alert_id from st) "
+                              "union all select alert_id, host, port, probe_id, ts, message, resolved, resolved_time "
+                              "from st")
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "ingest_syslog": INGEST_SYSLOG_SQL,
@@ -712,4 +718,5 @@ ORACLE_SQL = {
     "availability_step": AVAILABILITY_STEP_SQL,
     "security_feed": SECURITY_FEED_SQL,
     "write_alerts_idempotent": WRITE_ALERTS_IDEMPOTENT_SQL,
+    "apply_incident_updates": APPLY_INCIDENT_UPDATES_SQL,
 }

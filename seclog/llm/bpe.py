@@ -3,26 +3,49 @@
 Merging a pair u, v into a token w changes which tokens may follow which: the arc v is cut from
 the state reached by u, and w leads on from every state that led to u. Applying this gadget for
 every merge, in order, gives an automaton with one state per last token that accepts exactly the
-token sequences BPE produces. Encoding a word is then a walk: from each position, the one token
-whose arc exists continues the path. Decoding emits the labels of the arcs.
+token sequences BPE produces. Encoding a word is then a walk: from each place
+the longest token whose arc exists continues the path, unless no way leads on from there. Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator
+from itertools import chain, groupby
 
+import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.session import ship_package
 
-#: How a text is split before encoding; tokens never cross these pieces.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+#: White space as Unicode defines it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words whose tokens a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+
+
+def split_pattern() -> re.Pattern:
+    """How a text is split before encoding; tokens never cross these pieces.
+
+    English endings, letters, numbers and other signs stay together, each with one blank before
+    it; white space is a piece of its own but for its last blank.
+    """
+    # Python's patterns look up characters up to U+FFFF in a table, but search lists of ranges for others.
+    near, far = {"L": "", "N": ""}, {"L": "", "N": ""}
+    for kind, found in groupby(map(chr, range(sys.maxunicode + 1)), lambda c: (unicodedata.category(c)[0], c > "\uffff")):
+        if kind[0] in near:
+            found = list(found)
+            (far if kind[1] else near)[kind[0]] += f"\\U{ord(found[0]):08x}-\\U{ord(found[-1]):08x}"
+    is_far = r"\U00010000-\U0010ffff"
+    letters, numbers = (f"(?:[{near[k]}]+|(?=[{is_far}])[{far[k]}]+)+" for k in near)
+    signs = f"(?:[^{SPACE}{near['L']}{near['N']}{is_far}]+|(?=[{is_far}])[^{far['L']}{far['N']}])+"
+    return re.compile(rf" ?{letters}| ?{numbers}|'(?:[stmd]|re|ve|ll)| ?{signs}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,9 +68,9 @@ class TokenAutomaton:
         for turn, (u, v, w) in enumerate(merges):
             self._gadget(turn, u, v, w)
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.seen: dict[str, list[int]] = {}
-        self.pieces = regex.compile(SPLIT)
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.seen = {mark: [k] for mark, k in special.items()}
+        self.pieces = split_pattern()
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def _gadget(self, turn: int, u: int, v: int, w: int) -> None:
         """Cut the arc u to v; w inherits the arcs into u and those out of v as they are at this turn."""
@@ -77,35 +100,32 @@ class TokenAutomaton:
         whole = self.token.get(word)
         if whole is not None:
             return [whole]
-        last = [-1] * (len(word) + 1)  # the token that ends the path to each position
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+        path: list[int] = []
+        start, stop, dead = 0, len(word), set()
+        while start < len(word):
+            for end in range(min(stop, start + self.longest), start, -1):
                 token = self.token.get(word[start:end])
-                if token is not None and (not start or self.arc(last[start], token)):
-                    last[end] = token
+                if token is not None and end not in dead and (not path or self.arc(path[-1], token)):
+                    path.append(token)
+                    start, stop = end, len(word)
                     break
-        out, end = [], len(word)
-        while end:
-            out.append(last[end])
-            end -= len(self.labels[last[end]])
-        return out[::-1]
+            else:  # only one path leads to each place, so a place without a way on is never right
+                dead.add(start)
+                stop = start - 1
+                start -= len(self.labels[path.pop()])
+        return path
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+        pieces: list[str] = []
         for k, part in enumerate(self.marks.split(text) if self.marks else [text]):
-            if k % 2:
-                out.append(self.special[part])
-                continue
-            for piece in self.pieces.findall(part):
-                tokens = self.seen.get(piece)
-                if tokens is None:
-                    tokens = self.walk(piece.encode())
-                    if len(self.seen) >= REMEMBERED:
-                        self.seen.clear()
-                        self.arcs.clear()
-                    self.seen[piece] = tokens
-                out += tokens
-        return out
+            pieces += [part] if k % 2 else self.pieces.findall(part)
+        new = set(pieces).difference(self.seen)
+        if new and len(self.seen) > REMEMBERED:
+            self.seen = {mark: [k] for mark, k in self.special.items()}
+            self.arcs.clear()
+            new = set(pieces).difference(self.seen)
+        self.seen.update((piece, self.walk(piece.encode())) for piece in new)
+        return list(chain.from_iterable(map(self.seen.__getitem__, pieces)))
 
     def decode(self, tokens) -> str:
         """Text of a token sequence; bytes that are no UTF-8 become U+FFFD."""
@@ -142,7 +162,7 @@ class Tokenizer:
         def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             automaton = TokenAutomaton(*vocabulary.value)
             for texts in parts:
-                yield pd.Series([automaton.encode(t or "") for t in texts])
+                yield pd.Series([np.array(automaton.encode(t or ""), np.int32) for t in texts])
 
         @F.pandas_udf("string")
         def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

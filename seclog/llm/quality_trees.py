@@ -8,6 +8,7 @@ numpy operation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +27,12 @@ STATISTICS = [
     "non_ascii", "distinct_words", "same_as_last", "ends_in_mark", "log_lines", "distinct_lines", "short_lines", "log_line_words"]
 
 
-def _share_of(chars: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(chars)).astype(np.int64)
-
-
+MARKS, BLANKS = b".,;:!?#$%&*", b" \t\n\r\x0b\x0c"
 #: Bytes counted for one statistic each.
-CLASSES = np.stack([_share_of(c) for c in (
-    bytes(range(65, 91)), b"0123456789", b".,;:?'\"()-", b"#$%&*+/<=>@\\^_`{}~[]", b"|", b"!", b" \t\n\r", bytes(range(128, 256)))])
+CLASSES = np.stack([np.isin(np.arange(256), list(c)).astype(np.int64) for c in (
+    bytes(range(65, 91)), b"0123456789", b".,;:?'\"()-", b"#$%&*+/<=>@\\^_`{}~[]", b"|", b"!", BLANKS, bytes(range(128, 256)))])
+#: 1 for a mark that may end a word, 2 for a blank.
+ENDS = np.isin(np.arange(256), list(MARKS)).astype(np.uint8) + 2 * np.isin(np.arange(256), list(BLANKS)).astype(np.uint8)
 
 
 def statistics(text: str) -> list[float]:
@@ -40,12 +40,15 @@ def statistics(text: str) -> list[float]:
     raw = text.encode()
     if not raw:
         return [0.0] * len(STATISTICS)
-    shares = CLASSES @ np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / len(raw)
+    codes = np.frombuffer(raw, np.uint8)
+    counts = CLASSES @ np.bincount(codes, minlength=256)
+    kind = ENDS[codes]
+    marked = np.count_nonzero((kind[:-1] == 1) & (kind[1:] == 2)) + int(kind[-1] == 1)
     words, lines = raw.lower().split(), [x for x in raw.split(b"\n") if x.strip()]
     n, m = max(1, len(words)), max(1, len(lines))
-    return [np.log1p(len(raw)), np.log1p(len(words)), sum(map(len, words)) / n, *shares, len(set(words)) / n,
-            sum(map(bytes.__eq__, words, words[1:])) / n, sum(w[-1] in b".,;:!?#$%&*" for w in words) / n,
-            np.log1p(len(lines)), len(set(lines)) / m, sum(len(x) < 30 for x in lines) / m, np.log1p(n / m)]
+    return [np.log1p(len(raw)), np.log1p(len(words)), (len(raw) - counts[6]) / n, *counts / len(raw), len(set(words)) / n,
+            sum(map(eq, words, words[1:])) / n, marked / n, np.log1p(len(lines)), len(set(lines)) / m,
+            sum(len(x) < 30 for x in lines) / m, np.log1p(n / m)]
 
 
 class Trees(NamedTuple):

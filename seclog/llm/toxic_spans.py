@@ -13,8 +13,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +35,15 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCORES = "doc_id long, score double, spans array<struct<start:int,end:int,p:double>>"
 
 
-def forms(word: str) -> list[str]:
-    """The word itself, its beginnings of 4 to 6 letters and its ending of 3."""
-    return [word, *(f"{word[:n]}-" for n in (4, 5, 6)), f"-{word[-3:]}"]
+def forms(word: str) -> tuple[str, ...]:
+    """The word itself and its beginnings of 4 to 6 letters."""
+    return word, word[:4] + "-", word[:5] + "-", word[:6] + "-"
 
 
-def slots(word: str) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(f) % WEIGHTS for f in forms(word)]
+def slots(words: list[str]) -> np.ndarray:
+    """Places of each word's forms in the table of weights, a row per word."""
+    flat = np.array([f for w in words for f in forms(w)], dtype=object)
+    return (pd.util.hash_array(flat, categorize=False) % np.uint64(WEIGHTS)).astype(np.int64).reshape(len(words), -1)
 
 
 class Field(NamedTuple):
@@ -52,78 +54,79 @@ class Field(NamedTuple):
     change: np.ndarray
     curve: np.ndarray
 
-    def emission(self, word: str) -> float:
-        return float(self.weights[slots(word)].sum()) + self.bias
+    def emissions(self, words: list[str]) -> dict[str, float]:
+        if not words:
+            return {}
+        return dict(zip(words, (self.weights[slots(words)].sum(1) + self.bias).tolist()))
 
 
 def marginals(e: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log odds of "toxic" for each token, and the forward and backward parts of it.
 
-    ``e`` has a column per sequence, longest first, padded below. With two tags a message is
-    one number, its log odds, so a step of the recursion is a few operations on a row.
+    ``e`` holds the emissions of all sequences, one after the other. With two tags a message
+    is one number, its log odds, so one numpy operation moves all sequences on by a token.
     """
     (a, b), (c, d) = np.exp(change)
-    forward, backward = np.zeros_like(e), np.zeros_like(e)
-    alive = np.searchsorted(-lengths, -np.arange(1, len(e) + 1), side="right")  # sequences that reach each row
-    forward[0] = e[0]
-    for t in range(1, len(e)):
-        x = np.exp(np.clip(forward[t - 1, :alive[t]], -40, 40))
-        forward[t, :alive[t]] = np.log((b + d * x) / (a + c * x)) + e[t, :alive[t]]
-    for t in range(len(e) - 2, -1, -1):
-        x = np.exp(np.clip((e[t + 1] + backward[t + 1])[:alive[t + 1]], -40, 40))
-        backward[t, :alive[t + 1]] = np.log((c + d * x) / (a + b * x))
+    forward, backward = e.copy(), np.zeros_like(e)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    longest = int(lengths[0]) if len(lengths) else 0
+    alive = np.searchsorted(-lengths, -np.arange(1, longest + 1), side="right")  # sequences with a t-th token
+    for t in range(1, longest):
+        at = starts[:alive[t]] + t
+        x = np.exp(forward[at - 1])
+        forward[at] += np.log((b + d * x) / (a + c * x))
+    for t in range(longest - 1, 0, -1):
+        at = starts[:alive[t]] + t
+        x = np.exp(e[at] + backward[at])
+        backward[at - 1] = np.log((c + d * x) / (a + b * x))
     return forward + backward, forward, backward
 
 
+def _probability(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
+
+
 def train_field(runs: list[list[str]], tags: list[list[int]], steps: int = 60, penalty: float = 1e-3) -> tuple[np.ndarray, float, np.ndarray]:
     """Weights, bias and tag changes of greatest likelihood, by Adam on all runs."""
-    order = np.argsort([-len(r) for r in runs], kind="stable")
-    runs, tags = [runs[k] for k in order], [tags[k] for k in order]
-    lengths = np.array([len(r) for r in runs])
-    known = {w: slots(w) for r in runs for w in r}
-    inside = np.arange(max(lengths))[:, None] < lengths
-    forms_at, y = np.zeros((*inside.shape, len(forms("a"))), np.int64), np.zeros(inside.shape)
-    for k, (r, t) in enumerate(zip(runs, tags)):
-        forms_at[:len(r), k], y[:len(r), k] = [known[w] for w in r], t
-    pair = np.stack([np.stack([(y[:-1] == i) & (y[1:] == j) & inside[1:] for j in (0, 1)]) for i in (0, 1)]).sum((2, 3))
+    lengths, y = np.array([len(r) for r in runs]), np.array([t for run in tags for t in run], float)
+    words, which = np.unique(np.array([w for r in runs for w in r], dtype=object), return_inverse=True)
+    places = slots(words.tolist())[which]
+    before = np.setdiff1d(np.arange(len(y) - 1), np.cumsum(lengths) - 1)  # tokens that have a next one
+    pair = np.array([[((y[before] == i) & (y[before + 1] == j)).sum() for j in (0, 1)] for i in (0, 1)])
     theta, m, v = np.zeros(WEIGHTS + 5), 0.0, 0.0
     theta[WEIGHTS] = -3
     for step in range(1, steps + 1):
         change = theta[WEIGHTS + 1:].reshape(2, 2)
-        e = np.where(inside, theta[forms_at].sum(2) + theta[WEIGHTS], 0)
+        e = theta[places].sum(1) + theta[WEIGHTS]
         odds, forward, backward = marginals(e, lengths, change)
-        error = np.where(inside, y - 1 / (1 + np.exp(-np.clip(odds, -40, 40))), 0)
-        later = (e + backward)[1:]
-        joint = np.stack([[i * forward[:-1] + change[i, j] + j * later for j in (0, 1)] for i in (0, 1)])
+        error, later = y - _probability(odds), (e + backward)[before + 1]
+        joint = np.stack([[i * forward[before] + change[i, j] + j * later for j in (0, 1)] for i in (0, 1)])
         joint = np.exp(joint - joint.max((0, 1)))
-        expected = (joint / joint.sum((0, 1)) * inside[1:]).sum((2, 3))
-        gradient = np.concatenate([np.bincount(forms_at.ravel(), np.repeat(error, forms_at.shape[2]), WEIGHTS), [error.sum()], (pair - expected).ravel()])
+        expected = (joint / joint.sum((0, 1))).sum(2)
+        gradient = np.concatenate([np.bincount(places.ravel(), np.repeat(error, places.shape[1]), WEIGHTS), [error.sum()], (pair - expected).ravel()])
         gradient = gradient / len(runs) - penalty * theta
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         theta += 0.2 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return theta[:WEIGHTS], float(theta[WEIGHTS]), theta[WEIGHTS + 1:].reshape(2, 2)
 
 
-def tag(texts: list[str], field: Field, emissions: dict[str, float], cells: int = 1 << 20) -> list[np.ndarray]:
-    """Probability of "toxic" for every word of every text."""
-    e = []
+def tag(texts: list[str], field: Field, emissions: dict[str, float]) -> list[np.ndarray]:
+    """Probability of "toxic" for every word of every text; each line is a sequence.
+
+    ``emissions`` remembers words between calls.
+    """
+    words, lengths, sizes = [], [], []
     for t in texts:
-        words = WORD.findall(t.lower())
-        for w in set(words).difference(emissions):
-            emissions[w] = field.emission(w)
-        e.append(np.fromiter(map(emissions.__getitem__, words), float, len(words)))
-    out, order, low = [np.empty(0)] * len(texts), np.argsort([-len(x) for x in e], kind="stable"), 0
-    while low < len(order) and len(e[order[low]]):
-        group = order[low:low + max(1, cells // len(e[order[low]]))]
-        low += len(group)
-        lengths = np.array([len(e[k]) for k in group])
-        grid = np.zeros((lengths[0], len(group)))
-        for column, k in enumerate(group):
-            grid[:lengths[column], column] = e[k]
-        odds = marginals(grid, lengths, field.change)[0]
-        for column, k in enumerate(group):
-            out[k] = 1 / (1 + np.exp(-np.clip(odds[:lengths[column], column], -40, 40)))
-    return out
+        before = len(words)
+        for line in t.lower().split("\n"):
+            found = WORD.findall(line)
+            words += found
+            lengths.append(len(found))
+        sizes.append(len(words) - before)
+    emissions.update(field.emissions(list(set(words).difference(emissions))))
+    e = np.fromiter(map(emissions.__getitem__, words), float, len(words))
+    return np.split(_probability(marginals(e, np.array(lengths), field.change)[0]), np.cumsum(sizes)[:-1]) if texts else []
 
 
 def summary(p: np.ndarray) -> list[float]:
@@ -153,7 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, runs:
     def doc_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t, y in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
-                found = sorted({f for w in set(WORD.findall(t.lower())) for f in forms(w)[:4]})
+                found = sorted({f for w in set(WORD.findall(t.lower())) for f in forms(w)})
                 yield pa.RecordBatch.from_pydict({"form": pa.array(found, pa.string()), "y": pa.array([y] * len(found), pa.float64())})
 
     counted = known.mapInArrow(doc_forms, "form string, y double").groupBy("form").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("toxic"))
@@ -164,7 +167,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, runs:
         for batch in batches:
             for t in batch.column(0).to_pylist():
                 words = WORD.findall(t.lower())
-                tags = [int(not telling.isdisjoint(forms(w)[:4])) for w in words]
+                tags = [int(not telling.isdisjoint(forms(w))) for w in words]
                 starts = range(0, len(words), RUN_WORDS)
                 yield pa.RecordBatch.from_pydict({
                     "words": pa.array([words[k:k + RUN_WORDS] for k in starts], pa.list_(pa.string())),

@@ -124,9 +124,9 @@ def find_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id", buc
     ship_package(docs.sparkSession)
     plain = docs.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), lower_ascii(F.col(quoted(text))).alias("content"))
     marked = plain.withColumn("print", F.sha2("content", 256))
-    records = stored(marked.select(F.col("content").cast("binary").alias("content"), "print", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
-                     .mapInArrow(fold_copies(bucket_bytes), RECORDS), "folded")
-    size = records.agg(F.sum(F.length("content"))).first()[0] or 0
+    records = (marked.select(F.col("content").cast("binary").alias("content"), "print", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"))
+               .mapInArrow(fold_copies(bucket_bytes), RECORDS))
+    size = plain.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     buckets = spill(records, bucket_bytes, 1 + int(2 * size / bucket_bytes))
 
     def merge(rows: pa.Table) -> pa.Table:

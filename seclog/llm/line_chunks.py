@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seclog.llm.rows import let, packed, quoted, unpacked
+from seclog.llm.rows import let, packed, quoted, stored, unpacked
 
-#: Zero-width places after a line break or after the blank that follows a punctuation mark.
-LINE_ENDS = r"(?<=\n|[.,;:!?] )"
+#: A line or clause with the marks, line breaks and blanks that end it. Every character is in one.
+LINE = r"[^.,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+"
 
 
 def line_chunks(text: Column) -> Column:
@@ -37,7 +37,8 @@ def line_chunks(text: Column) -> Column:
     def between(lines: Column, start: Column, end: Column) -> Column:
         return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "").alias("chunk"), (end - start).alias("lines"))
 
-    return let(F.split(F.coalesce(text, F.lit("")), LINE_ENDS, -1), chunks)
+    lines = F.regexp_extract_all(text, F.lit(LINE), 0)
+    return F.when(F.length(text) > 0, let(lines, chunks)).otherwise(F.array())
 
 
 def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "doc_id", min_chars: int = 40) -> DataFrame:
@@ -47,30 +48,31 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "d
     ``min_chars`` characters at least. Its first place, by smallest id and then position,
     keeps it. Texts are compared by their bytes: chunks with equal hashes but different
     text stay. Empty texts stay empty and NULL stays NULL. Rows that repeat both id and
-    text count as one document and stay alike. Rows without an id come last.
+    text count as one document and stay alike. Rows without an id come first.
 
-    One shuffle carries the chunks, with each task keeping one copy of what repeats within
-    it; one more brings the verdicts back to the documents.
+    Only hashes are shuffled to find what repeats. The text of each first place is then
+    fetched and sent along to the documents that repeat it, which compare it with their own.
     """
-    whole = packed(docs).select(
-        "row", F.struct(F.col(f"row.{quoted(id_col)}").isNull().alias("last"), F.col(f"row.{quoted(id_col)}").alias("id"),
-                        F.xxhash64(f"row.{quoted(text)}").alias("print")).alias("doc"), line_chunks(F.col(f"row.{quoted(text)}")).alias("chunks"))
-    places = (whole.select("doc", F.posexplode("chunks").alias("at", "c"))
-              .where((F.col("c.lines") > 1) & (F.length("c.chunk") >= min_chars))
-              .select("doc", "at", F.col("c.chunk").alias("chunk"), F.xxhash64("c.chunk").alias("hash")))
-    first = (places.groupBy("hash")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("chunk").alias("low"), F.max("chunk").alias("high"),
-                  F.min(F.struct("doc", "at")).alias("first"))
-             .where("n > 1 AND low = high").select("hash", "first"))
-    cuts = (places.select("hash", "doc", "at").join(first, "hash")
-            .where(F.struct("doc", "at") != F.col("first"))
-            .groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("cuts")))
-    kept = whole.join(cuts, "doc", "left")
-    rest = F.when(F.col("cuts").isNull(), F.col(f"row.{quoted(text)}")).otherwise(without(F.col("chunks"), F.col("cuts")))
-    gone = F.length(f"row.{quoted(text)}") - F.length("rest")
-    return unpacked(kept.withColumn("rest", rest), docs.columns, **{
-        text: F.col("rest"), "removed_chunks": F.coalesce(F.size("cuts"), F.lit(0)),
-        "removed_chars": F.coalesce(gone, F.lit(0))})
+    own = F.col(f"row.{quoted(text)}")
+    whole = packed(docs).withColumn("doc", F.struct(F.col(f"row.{quoted(id_col)}").alias("id"), F.xxhash64(own).alias("print")))
+    places = stored(whole.select("doc", F.posexplode(line_chunks(own)).alias("at", "c"))
+                    .where((F.col("c.lines") > 1) & (F.length("c.chunk") >= min_chars))
+                    .select("doc", "at", F.xxhash64("c.chunk").alias("hash")), "chunk-places")
+    first = stored(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
+                   .where("n > 1").select("hash", "first"), "first-places")
+    wanted = first.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "hash")).alias("wanted"))
+    texts = (whole.select("doc", own.alias("text")).join(wanted, "doc")
+             .select(F.explode(let(line_chunks(F.col("text")), lambda c: F.transform("wanted", lambda w: F.struct(
+                 w["hash"].alias("hash"), F.get(c, w["at"])["chunk"].alias("chunk"))))).alias("t"))
+             .select("t.hash", "t.chunk").dropDuplicates(["hash"]))
+    repeats = (places.join(first, "hash").where(F.struct("doc", "at") != F.col("first")).select("hash", "doc", "at").join(texts, "hash")
+               .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "chunk"))).alias("repeats")))
+    kept = whole.join(repeats, "doc", "left").withColumn("cut", F.when(F.col("repeats").isNotNull(), let(line_chunks(own), lambda c: let(
+        F.transform(F.filter("repeats", lambda r: F.get(c, r["at"])["chunk"] == r["chunk"]), lambda r: r["at"]),
+        lambda at: F.struct(without(c, at).alias("rest"), F.size(at).alias("n"))))))
+    rest = F.coalesce("cut.rest", own)
+    return unpacked(kept, docs.columns, **{
+        text: rest, "removed_chunks": F.coalesce("cut.n", F.lit(0)), "removed_chars": F.coalesce(F.length(own) - F.length(rest), F.lit(0))})
 
 
 def without(chunks: Column, cuts: Column) -> Column:

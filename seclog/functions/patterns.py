@@ -65,7 +65,7 @@ USB_DEVICE = r"USB\\VID_[0-9A-Fa-f]{4}&PID_[0-9A-Fa-f]{4}\\[^ .]+"
 
 # Windows failed logon (event 4625): the account that failed and the remote address.
 FAILED_LOGON_EVENT_ID = 4625
-FAILED_LOGON_ACCOUNT = r"Account For Which Logon Failed:\s+Account Name:\s+(\S+)"
+FAILED_LOGON_ACCOUNT = r"Account For Which Logon Failed:\s+(?:Security ID:[^\n]*\s+)?Account Name:\s+(\S+)"
 FAILED_LOGON_SOURCE = r"Source Network Address:\s+(\S+)"
 
 # Shipped Windows channels; Application events only within the recent retention window.

@@ -4,7 +4,8 @@ The model is a set of counts learned from logins before ``train_until``: per (us
 host) the number of logins, their hour of day, their source addresses and outcomes.
 A later login is scored by its surprise, ``-log`` of the smoothed probabilities of its
 hour, source and outcome under that user's profile on that host; it is flagged when
-the surprise passes ``threshold`` or it comes from a source never seen for the pair.
+the surprise passes ``threshold``, if it comes from a source never seen for the pair, or if
+it is the user's first accepted login on that host.
 Everything is aggregation and equi-joins on the profile keys.
 """
 
@@ -48,7 +49,8 @@ def score_logins(logins: DataFrame, profiles: dict[str, DataFrame], alpha: float
     p_outcome = (F.coalesce("n_outcome", F.lit(0)) + a) / (n + a * 2)
     df = df.withColumns({"p_hour": p_hour, "p_source": p_source, "p_outcome": p_outcome})
     score = -(F.log("p_hour") + F.log("p_source") + F.log("p_outcome"))
-    new_source = (n > 0) & F.col("n_source").isNull()
+    first_login = (n == 0) & (F.col("authentication") == "successful")
+    new_source = F.col("n_source").isNull() & ((n > 0) | first_login)
     return df.select(
         "ts", "host", "user", "rhost", "authentication", "hour",
         n.cast("long").alias("train_logins"), "p_hour", "p_source", "p_outcome",

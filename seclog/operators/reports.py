@@ -51,6 +51,8 @@ def cross_platform_brute_force(records: DataFrame, failed_logon_events: DataFram
     Each side is first reduced to one row per (address, hour), so the join never pairs
     individual attempts: ssh_failures / ssh_hosts from failed sshd records,
     windows_failures / windows_hosts from failed Windows logons (resent copies once).
+    Host names differ in case for one machine; events without a host count as failures,
+    but not as hosts.
     """
     from seclog.functions.timecols import utc_hour
     from seclog.operators.windows import failed_logon_rows
@@ -59,6 +61,6 @@ def cross_platform_brute_force(records: DataFrame, failed_logon_events: DataFram
            .agg(F.count(F.lit(1)).alias("ssh_failures"), F.count_distinct("host").alias("ssh_hosts")))
     win = (failed_logon_rows(failed_logon_events).filter(F.col("source").isNotNull())
            .groupBy(F.col("source").alias("address"), utc_hour("ts").alias("hour"))
-           .agg(F.count_distinct("host_name", "log_name", "record_number").alias("windows_failures"),
-                F.count_distinct("host_name").alias("windows_hosts")))
+           .agg(F.count_distinct(F.coalesce(F.lower("host_name"), F.lit("")), "log_name", "record_number").alias("windows_failures"),
+                F.count_distinct(F.lower("host_name")).alias("windows_hosts")))
     return ssh.join(win, ["address", "hour"], "inner")

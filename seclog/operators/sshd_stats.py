@@ -136,22 +136,25 @@ def new_source_for_user(records: DataFrame) -> DataFrame:
 def success_after_failures(records: DataFrame, limit: int = 10, window: str = "10 minutes") -> DataFrame:
     """Accepted logins from an address with at least ``limit`` failures on that host in (ts - window, ts].
 
-    Failures are counted per (host, address, time bucket of one window): each failure is
-    also copied into the next bucket, so a range frame inside one bucket sees every
-    failure that can fall in a login's window. A hot pair is spread over its buckets.
-    Failures and logins come out of one pass over the records (one ``explode``).
+    A failure adds one to a running sum at its time and takes it away a window later, so
+    the sum at a login is the number of failures in its window, at linear cost. Sums run per
+    (host, address, time bucket of one window): a failure also enters the next bucket, where
+    it expires, so a hot pair is spread over its buckets.
     """
     w_us = duration_us(window)
-    bucket = F.floor(micros("ts") / F.lit(w_us))
+    at = micros("ts")
+    bucket = F.floor(at / F.lit(w_us))
+
+    def step(b, t, change: int):
+        return F.struct(b.alias("_b"), t.alias("_t"), F.lit(change).alias("_f"))
+
     is_fail = F.col("authentication") == FAILURE
+    steps = F.when(is_fail, F.array(step(bucket, at, 1), step(bucket + 1, at, 1), step(bucket + 1, at + w_us, -1))).otherwise(
+        F.array(step(bucket, at, 0)))
     rows = records.filter(F.col("authentication").isin(FAILURE, SUCCESS)).select(
-        "host", "rhost", "ts", "user",
-        F.col("authentication") == SUCCESS,
-        is_fail.cast("long"),
-        F.explode(F.when(is_fail, F.array(bucket, bucket + F.lit(1))).otherwise(F.array(bucket))),
-    ).toDF("host", "rhost", "ts", "user", "_s", "_f", "_b").withColumn("_t", micros("ts"))
-    frame = Window.partitionBy("host", "rhost", "_b").orderBy("_t").rangeBetween(-(w_us - 1), 0)
-    return (rows.withColumn("failures", F.sum("_f").over(frame))
+        "host", "rhost", "ts", "user", (F.col("authentication") == SUCCESS).alias("_s"), F.inline(steps))
+    until = Window.partitionBy("host", "rhost", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("failures", F.sum("_f").over(until))
             .filter(F.col("_s") & (F.col("failures") >= limit))
             .select("ts", "host", "rhost", "user", F.col("failures").cast("long").alias("failures")))
 

@@ -25,6 +25,7 @@ def parse_header(raw: DataFrame, message: str = "message") -> DataFrame:
     Adds ``syslog5424_pri, date, host_name, program, rest, header_ok`` and ``host``
     (the captured name, else the sender address). The header regex runs once: its
     match is the header text, and the parts are cut out of it with string functions.
+    ``rest`` ends at the first line break.
     Without a match the parts are NULL and ``rest`` is the whole message.
     """
     df = with_parsed(raw, _hdr=F.nullif(F.regexp_extract(F.col(message), P.HEADER_PREFIX, 0), F.lit("")))
@@ -33,8 +34,8 @@ def parse_header(raw: DataFrame, message: str = "message") -> DataFrame:
     program = F.substring_index(hdr, " ", -1)
     host_name = F.substring_index(F.substring_index(hdr, " ", -2), " ", 1)
     date = F.substr(after_gt, F.lit(1), F.length(after_gt) - F.length(host_name) - F.length(program) - F.lit(2))
-    rest = F.when(hdr.isNull(), F.col(message)).otherwise(
-        F.substr(F.col(message), F.instr(F.col(message), hdr) + F.length(hdr)))
+    rest = F.when(hdr.isNull(), F.col(message)).otherwise(F.substring_index(
+        F.substr(F.col(message), F.instr(F.col(message), hdr) + F.length(hdr)), "\n", 1))
     return (df.withColumns({
         "syslog5424_pri": F.substring_index(hdr, ">", 1).try_cast("int"),
         "date": date,
@@ -308,8 +309,8 @@ def parse_failures(raw: DataFrame) -> DataFrame:
 
 
 def parse_failure_report(raw: DataFrame) -> DataFrame:
-    """Parse failures per host, program and stage: formats the parser misses."""
-    return (parse_failures(raw)
+    """Parse failures per host, program and stage: formats the parser misses. Noise is left out."""
+    return (parse_failures(raw).filter(F.col("type") != "throwaway")
             .groupBy("host", "program", "stage")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.min("ts").alias("first_ts"),
@@ -371,10 +372,11 @@ def sudo_refusals(raw: DataFrame) -> DataFrame:
     ``reason`` is the logged refusal without its leading count ('incorrect password
     attempts', 'user NOT in sudoers', ...); ``attempts`` adds up those counts (1 when the
     line has none); ``targets`` and ``commands`` count the distinct target users and
-    commands asked for.
+    commands asked for. Refused commands that contain ``session`` count too, although
+    other reports drop such lines as noise.
     """
     rest = F.col("rest")
-    rows = with_parsed(stored_syslog(raw).filter(F.col("program") == "sudo"),
+    rows = with_parsed(parse_header(raw).filter(F.col("program") == "sudo"),
                        user=extract(rest, P.SUDO_REFUSAL, 1))
     rows = rows.filter(F.col("user").isNotNull()).withColumns({
         "_why": F.regexp_extract(rest, P.SUDO_REFUSAL, 2),

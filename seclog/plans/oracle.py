@@ -524,7 +524,7 @@ SUDO_REFUSALS_SQL = "with " + HEADER_CTE + f""",
 r as (
   select host, ts, regexp_extract(rest, {_REFUSAL}, 1) as "user", regexp_extract(rest, {_REFUSAL}, 2) as why,
     regexp_extract(rest, {_REFUSAL}, 5) as sudo_user, regexp_extract(rest, {_REFUSAL}, 6) as command
-  from stored where program = 'sudo' and regexp_matches(rest, {_REFUSAL})
+  from hn where program = 'sudo' and regexp_matches(rest, {_REFUSAL})
 )
 select host, "user", regexp_replace(why, '^[0-9]+ ', '') as reason, count(*) as refusals,
   sum(coalesce(try_cast(nullif(regexp_extract(why, '^([0-9]+) ', 1), '') as bigint), 1)) as attempts,
@@ -552,7 +552,7 @@ s as (
 ),
 w as (
   select nullif(regexp_extract(message, {_q(P.FAILED_LOGON_SOURCE)}, 1), '') as address,
-    {_floor('ts', 3_600_000_000)} as hour, host.name as host_name, log_name, record_number
+    {_floor('ts', 3_600_000_000)} as hour, lower(host.name) as host_name, log_name, record_number
   from win_events where event_id = {P.FAILED_LOGON_EVENT_ID} and message is not null
 ),
 wa as (

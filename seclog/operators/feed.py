@@ -27,6 +27,16 @@ def latest_view(history: DataFrame) -> DataFrame:
             .select("_r.*"))
 
 
+def incident_versions(history: DataFrame) -> DataFrame:
+    """All stored versions of every id that has an outage incident.
+
+    Other alerts, the bulk of the feed, are gone before versions are sorted and grouped. An
+    id stored under several rules keeps all its versions, so the latest one is the same.
+    """
+    ids = history.filter(F.col("rule") == "availability").select("alert_id").distinct()
+    return history.join(ids, "alert_id", "left_semi")
+
+
 def open_incidents(latest: DataFrame) -> DataFrame:
     return (latest.filter((F.col("rule") == "availability") & (F.col("resolved") == F.lit(False)))
             .select("alert_id", "host", "port", "probe_id", "ts"))

@@ -267,6 +267,10 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return feed.latest_view(read_alert_history(spark, root))
 
 
+def _latest_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return feed.latest_view(feed.incident_versions(read_alert_history(spark, root)))
+
+
 def _last_round(probes: DataFrame):
     return floor_datetime(_bounds(probes)[1], MINUTE_US)
 
@@ -276,11 +280,11 @@ def availability_step(spark: SparkSession, root: str, round_start=None) -> DataF
     probes = read_probes(spark, root)
     if round_start is None:
         round_start = _last_round(probes)
-    return AV.availability_step(probes, _latest(spark, root), round_start)
+    return AV.availability_step(probes, _latest_incidents(spark, root), round_start)
 
 
 def availability_replay_rounds(spark: SparkSession, root: str) -> DataFrame:
-    return AV.replay_rounds(read_probes(spark, root), _latest(spark, root))
+    return AV.replay_rounds(read_probes(spark, root), _latest_incidents(spark, root))
 
 
 def incident_latest_view(spark: SparkSession, root: str) -> DataFrame:
@@ -291,14 +295,14 @@ def apply_incident_updates(spark: SparkSession, root: str, round_start=None) ->
     probes = read_probes(spark, root)
     if round_start is None:
         round_start = _last_round(probes)
-    latest = _latest(spark, root)
+    latest = _latest_incidents(spark, root)
     incidents = latest.filter(F.col("rule") == "availability")
     changes = AV.availability_step(probes, latest, round_start)
     return AV.apply_changes(incidents, changes)
 
 
 def open_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return feed.open_incidents(_latest(spark, root))
+    return feed.open_incidents(_latest_incidents(spark, root))
 
 
 def incident_durations(spark: SparkSession, root: str) -> DataFrame:

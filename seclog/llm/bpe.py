@@ -14,10 +14,12 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,8 +130,18 @@ class TokenAutomaton:
         return list(chain.from_iterable(map(self.seen.__getitem__, pieces)))
 
     def decode(self, tokens) -> str:
-        """Text of a token sequence; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, tokens)).decode(errors="replace")
+        return spelled(self.labels, tokens)
+
+
+def spelled(labels: list[bytes], tokens) -> str:
+    """Text of a token sequence; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(labels.__getitem__, tokens)).decode(errors="replace")
+
+
+@lru_cache(maxsize=1)
+def compiled(vocabulary: Broadcast) -> TokenAutomaton:
+    """The automaton of a vocabulary, compiled once in each Python worker and kept for its next tasks."""
+    return TokenAutomaton(*vocabulary.value)
 
 
 def load_vocabulary(path: str) -> tuple:
@@ -151,7 +163,7 @@ class Tokenizer:
     """Column functions that encode and decode with one vocabulary.
 
     The vocabulary is read once, where the job starts, and broadcast; its size is fixed. Each
-    task compiles the automaton once and remembers a bounded number of words.
+    Python worker compiles the automaton once and remembers a bounded number of words.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -160,15 +172,15 @@ class Tokenizer:
 
         @F.pandas_udf("array<int>")
         def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            automaton = TokenAutomaton(*vocabulary.value)
+            automaton = compiled(vocabulary)
             for texts in parts:
                 yield pd.Series([np.array(automaton.encode(t or ""), np.int32) for t in texts])
 
         @F.pandas_udf("string")
         def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            automaton = TokenAutomaton(*vocabulary.value)
+            labels = vocabulary.value[0]
             for rows in parts:
-                yield pd.Series([automaton.decode(t) if t is not None else None for t in rows])
+                yield pd.Series([spelled(labels, t) if t is not None else None for t in rows])
 
         self._encode, self._decode = encode, decode
 

@@ -29,7 +29,7 @@ from seclog.session import ship_package
 #: White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def split_pattern() -> re.Pattern:

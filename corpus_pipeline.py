@@ -50,8 +50,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, with a check that they decode to it."""
     tokenizer = Tokenizer(spark, vocabulary_path())
-    tokens = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("tokens", tokenizer.encode(F.col("text")))
-    return tokens.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), (tokenizer.decode(F.col("tokens")) == F.col("text")).alias("exact"))
+    text = F.coalesce("text", F.lit(""))
+    tokens = docs.select("doc_id", "source", text.alias("text"), tokenizer.round_trip(text).alias("t"))
+    return tokens.select("doc_id", "source", "t.tokens", F.size("t.tokens").alias("n_tokens"), (F.col("t.text") == F.col("text")).alias("exact"))
 
 
 STAGES = [

@@ -29,7 +29,9 @@ from seclog.session import ship_package
 #: White space as Unicode defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words whose tokens a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
+#: Texts handed back at once, so a task holds the tokens of few texts only.
+TEXTS_AT_ONCE = 500
 
 
 def split_pattern() -> re.Pattern:
@@ -57,6 +59,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
+class Words(dict):
+    """Tokens of pre-split words, worked out on first use."""
+
+    def __init__(self, walk):
+        super().__init__()
+        self.walk = walk
+
+    def __missing__(self, word: str) -> list[int]:
+        tokens = self[word] = self.walk(word.encode())
+        return tokens
+
+
 class TokenAutomaton:
     """States are last tokens; an arc says that a token may follow."""
 
@@ -70,7 +84,7 @@ class TokenAutomaton:
         for turn, (u, v, w) in enumerate(merges):
             self._gadget(turn, u, v, w)
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.seen = {mark: [k] for mark, k in special.items()}
+        self.words = Words(self.walk)
         self.pieces = split_pattern()
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
@@ -118,16 +132,13 @@ class TokenAutomaton:
         return path
 
     def encode(self, text: str) -> list[int]:
-        pieces: list[str] = []
-        for k, part in enumerate(self.marks.split(text) if self.marks else [text]):
-            pieces += [part] if k % 2 else self.pieces.findall(part)
-        new = set(pieces).difference(self.seen)
-        if new and len(self.seen) > REMEMBERED:
-            self.seen = {mark: [k] for mark, k in self.special.items()}
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
             self.arcs.clear()
-            new = set(pieces).difference(self.seen)
-        self.seen.update((piece, self.walk(piece.encode())) for piece in new)
-        return list(chain.from_iterable(map(self.seen.__getitem__, pieces)))
+        parts = self.marks.split(text) if self.marks else [text]
+        return list(chain.from_iterable(
+            [self.special[part]] if k % 2 else chain.from_iterable(map(self.words.__getitem__, self.pieces.findall(part)))
+            for k, part in enumerate(parts)))
 
     def decode(self, tokens) -> str:
         return spelled(self.labels, tokens)
@@ -159,6 +170,10 @@ def load_vocabulary(path: str) -> tuple:
     return labels, [(model["vocab"][u], model["vocab"][v], model["vocab"][u + v]) for u, v in pairs], special
 
 
+def slices(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    return (part[at:at + TEXTS_AT_ONCE] for part in parts for at in range(0, len(part), TEXTS_AT_ONCE))
+
+
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -173,16 +188,23 @@ class Tokenizer:
         @F.pandas_udf("array<int>")
         def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             automaton = compiled(vocabulary)
-            for texts in parts:
+            for texts in slices(parts):
                 yield pd.Series([np.array(automaton.encode(t or ""), np.int32) for t in texts])
 
         @F.pandas_udf("string")
         def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             labels = vocabulary.value[0]
-            for rows in parts:
+            for rows in slices(parts):
                 yield pd.Series([spelled(labels, t) if t is not None else None for t in rows])
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("tokens array<int>, text string")
+        def round_trip(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            automaton = compiled(vocabulary)
+            for texts in slices(parts):
+                tokens = [automaton.encode(t or "") for t in texts]
+                yield pd.DataFrame({"tokens": [np.array(t, np.int32) for t in tokens], "text": [automaton.decode(t) for t in tokens]})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text; NULL counts as empty and gives no tokens."""
@@ -191,3 +213,7 @@ class Tokenizer:
     def decode(self, tokens: Column) -> Column:
         """Text of each list of token ids; NULL stays NULL."""
         return self._decode(tokens)
+
+    def round_trip(self, text: Column) -> Column:
+        """``tokens`` of each text and the ``text`` they decode to, in one pass; NULL counts as empty."""
+        return self._round_trip(text)

@@ -81,10 +81,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     tokenizer = Tokenizer(spark, vocabulary_path())
-    tokens = read_table(spark, root, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return tokens.withColumn("decoded", tokenizer.decode(F.col("ids"))).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = read_table(spark, root, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("t"))
+    return tokens.select(
+        "doc_id", F.size("t.tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("t.tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("t.text", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

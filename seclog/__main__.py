@@ -63,11 +63,12 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         import datetime as dt
 
         from seclog import schemas as S
-        from seclog.sources.store import compact_days
-        schema = {"syslog": S.INGEST_ROWS, "beats": S.WIN_EVENTS}[args.name]
+        from seclog.sources.store import SIEM_INGEST, SIEM_RULES, compact_days
+        schema = {"syslog": S.INGEST_ROWS, "beats": S.WIN_EVENTS, "siem": S.SIEM}[args.name]
         first, last = dt.date.fromisoformat(args.first), dt.date.fromisoformat(args.last)
         days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        compact_days(spark, args.store, args.name, schema, days, args.batch)
+        for name in (SIEM_INGEST, SIEM_RULES) if args.name == "siem" else (args.name,):
+            compact_days(spark, args.store, name, schema, days, args.batch)
     elif args.command == "export":
         jobs.export_alerts_json_job(feed.latest_view(read_alert_history(spark, args.input)), args.out)
     elif args.command == "query":

@@ -44,6 +44,12 @@ def utc_day(c) -> Column:
     return F.date_from_unix_date(((m - F.pmod(m, F.lit(DAY_US))) / F.lit(DAY_US)).cast("int"))
 
 
+def in_utc_days(c, first, last) -> Column:
+    """Whether a timestamp falls on the UTC days ``first`` to ``last``, as a range the scan can use."""
+    import datetime as dt
+    return (col_of(c) >= F.lit(as_utc(first))) & (col_of(c) < F.lit(as_utc(last) + dt.timedelta(days=1)))
+
+
 def utc_hour(c) -> Column:
     return floor_time(c, HOUR_US)
 

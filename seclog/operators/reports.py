@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclog.functions import patterns as P
-from seclog.functions.timecols import utc_day
+from seclog.functions.timecols import duration_us, micros, utc_day
 from seclog.operators.syslog import stored_syslog, with_record_fields
 
 ROLLUP_COUNTS = ["syslog_rows", "ssh_records", "ssh_failures", "sudo_commands", "windows_events", "usb_events"]
@@ -64,3 +64,22 @@ def cross_platform_brute_force(records: DataFrame, failed_logon_events: DataFram
            .agg(F.count_distinct(F.coalesce(F.lower("host_name"), F.lit("")), "log_name", "record_number").alias("windows_failures"),
                 F.count_distinct(F.lower("host_name")).alias("windows_hosts")))
     return ssh.join(win, ["address", "hour"], "inner")
+
+
+def sudo_after_break_in(logins: DataFrame, sudo: DataFrame, window: str = "60 minutes") -> DataFrame:
+    """Sudo lines on a host in ``(login, login + window]`` of each suspicious login, by whatever user.
+
+    An intruder may switch accounts, so only the host has to match. Both sides are cut into
+    time slots of one window and a login enters its own slot and the next, so the join runs
+    on (host, slot) and a busy host is spread over its slots. Repeated rows count once.
+    """
+    length = duration_us(window)
+    slot = F.floor(micros("ts") / F.lit(length))
+    entered = (logins.dropDuplicates(["ts", "host", "rhost", "user"])
+               .select("host", F.col("ts").alias("login_ts"), "rhost", F.col("user").alias("login_user"),
+                       F.explode(F.array(slot, slot + 1)).alias("_slot")))
+    commands = (sudo.dropDuplicates(["ts", "host", "message"])
+                .select("host", "ts", "message", "user", "sudo_user", "command", slot.alias("_slot")))
+    after = micros("ts") - micros("login_ts")
+    return (entered.join(commands, ["host", "_slot"]).filter((after > 0) & (after <= length))
+            .select("host", "login_ts", "rhost", "login_user", "ts", "message", "user", "sudo_user", "command"))

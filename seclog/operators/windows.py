@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seclog.functions import patterns as P
 from seclog.functions.alerts import usb_alert_id
-from seclog.functions.timecols import HOUR_US, as_utc, duration_us, utc_day
+from seclog.functions.timecols import HOUR_US, MINUTE_US, as_utc, duration_us, micros, seconds_between, utc_day
+from seclog.operators.quantiles import exact_median
 from seclog.operators.ssh import lookback, runs_covering
 
 
@@ -107,3 +108,23 @@ def failed_logons(events: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def shipping_delay(events: DataFrame, arrivals: DataFrame, event_ids=P.USB_EVENT_IDS) -> DataFrame:
+    """Delay between an event and its arrival at the collector, per host and UTC day.
+
+    Resent copies count once, and events that never arrived are left out. ``missed_usb`` are
+    the USB driver events that arrived after the minute tick whose run covers them.
+    """
+    event = ["ts", "log_name", "record_number"]
+    seen = events.select(F.lower("host.name").alias("host"), *event, "event_id").distinct()
+    arrived = arrivals.groupBy(*event).agg(F.min("received_at").alias("received_at"))
+    tick = micros("ts") + F.pmod(-micros("ts"), F.lit(MINUTE_US))
+    late = F.col("event_id").isin(*event_ids) & (micros("received_at") > tick)
+    rows = seen.join(arrived, event).filter(F.col("received_at").isNotNull()).select(
+        "host", utc_day("ts").alias("day"), seconds_between("received_at", "ts").alias("delay"), late.cast("long").alias("late"))
+    rows = rows.withColumn("_key", F.to_json(F.struct("host", "day")))
+    totals = rows.groupBy("_key", "host", "day").agg(
+        F.count(F.lit(1)).alias("events"), F.max("delay").alias("max_delay_s"), F.sum("late").alias("missed_usb"))
+    return totals.join(exact_median(rows, "_key", "delay", "median_delay_s"), "_key").select(
+        "host", "day", "events", "median_delay_s", "max_delay_s", "missed_usb")

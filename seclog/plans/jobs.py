@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
-from seclog.functions.timecols import MINUTE_US, as_utc, duration_us, utc_day
+from seclog.functions.timecols import MINUTE_US, as_utc, duration_us, in_utc_days
 from seclog.operators import availability as AV, feed, syslog as SL
 from seclog.operators.ssh import SSH_DEFAULTS, ssh_alerts
 from seclog.operators.windows import select_channels, usb_alerts
@@ -37,7 +37,7 @@ def reprocess_syslog_range_job(raw: DataFrame, store: str, first_date, last_date
     """Re-ingest the arrival days [first_date, last_date] and replace exactly those partitions."""
     first, last = _as_date(first_date), _as_date(last_date)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    rows = raw.filter((utc_day("ts") >= F.lit(first)) & (utc_day("ts") <= F.lit(last)))
+    rows = raw.filter(in_utc_days("ts", first, last))
     routed = SL.ingest_rows(rows).persist()
     try:
         ST.replace_dates(routed.filter(F.col("destination") == "syslog").select(*S.INGEST_COLUMNS),
@@ -71,7 +71,7 @@ def ssh_alerts_job(spark: SparkSession, store: str, run_at, batch_id: str, **par
     run_at = as_utc(run_at)
     since = run_at - dt.timedelta(microseconds=duration_us(p["window"]))
     alerts = ssh_alerts(stored_syslog_rows(spark, store, since, run_at), run_at=run_at, **p)
-    return ST.append_alerts(alerts, store, batch_id)
+    return ST.append_alerts(alerts, store, batch_id, ST.stored_alert_ids(spark, store, run_at.date()))
 
 
 def ssh_replay_job(spark: SparkSession, store: str, batch_id: str, **params) -> DataFrame:
@@ -82,9 +82,14 @@ def ssh_replay_job(spark: SparkSession, store: str, batch_id: str, **params) ->
 def usb_alerts_job(spark: SparkSession, store: str, run_at, batch_id: str, max_hosts: int = 10) -> DataFrame:
     """One scheduled USB run over the stored ``beats`` table; appends new alerts to ``siem``."""
     run_at = as_utc(run_at)
-    beats = read_table(spark, store, "beats", S.WIN_EVENTS).filter(
+    alerts = usb_alerts(last_minute_beats(spark, store, run_at), run_at=run_at, max_hosts=max_hosts)
+    return ST.append_alerts(alerts, store, batch_id, ST.stored_alert_ids(spark, store, run_at.date()))
+
+
+def last_minute_beats(spark: SparkSession, store: str, run_at: dt.datetime) -> DataFrame:
+    """The stored days of ``beats`` that the minute up to ``run_at`` touches."""
+    return read_table(spark, store, "beats", S.WIN_EVENTS).filter(
         F.col("event_date").between(F.lit((run_at - dt.timedelta(minutes=1)).date()), F.lit(run_at.date())))
-    return ST.append_alerts(usb_alerts(beats, run_at=run_at, max_hosts=max_hosts), store, batch_id)
 
 
 def usb_replay_job(spark: SparkSession, store: str, batch_id: str, max_hosts: int = 10) -> DataFrame:
@@ -159,8 +164,7 @@ def run_all_rules_job(spark: SparkSession, store: str, probes: DataFrame, run_at
     if tick % (5 * MINUTE_US) == 0:
         since = run_at - dt.timedelta(minutes=10)
         parts.append(ssh_alerts(stored_syslog_rows(spark, store, since, run_at), run_at=run_at, **SSH_DEFAULTS))
-    beats = read_table(spark, store, "beats", S.WIN_EVENTS)
-    parts.append(usb_alerts(beats, run_at=run_at))
+    parts.append(usb_alerts(last_minute_beats(spark, store, run_at), run_at=run_at))
     before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid))
     parts.append(AV.availability_step(probes, before, run_at - dt.timedelta(minutes=1))
                  .withColumn("rule", F.lit("availability")))

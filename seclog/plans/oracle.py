@@ -669,8 +669,28 @@ APPLY_INCIDENT_UPDATES_SQL = ("with " + LATEST_CTE + ", st as (" + AVAILABILITY_
                               "union all select alert_id, host, port, probe_id, ts, message, resolved, resolved_time "
                               "from st")
 
+WINDOWS_SHIPPING_DELAY_SQL = """
+WITH seen AS (SELECT DISTINCT lower(host.name) AS host, ts, log_name, record_number, event_id FROM win_events),
+arrived AS (SELECT ts, log_name, record_number, min(received_at) AS received_at FROM win_arrivals GROUP BY ALL),
+rows AS (
+  SELECT host, event_id, ts, received_at, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay
+  FROM seen JOIN arrived USING (ts, log_name, record_number) WHERE received_at IS NOT NULL)
+SELECT host, CAST(ts AS DATE) AS day, count(*) AS events, median(delay) AS median_delay_s, max(delay) AS max_delay_s,
+  count(*) FILTER (event_id IN (2003, 2004, 2006, 2010, 2100, 2101, 2105, 2106) AND epoch_us(received_at) > ceil(epoch_us(ts) / 6e7) * 60000000) AS missed_usb
+FROM rows GROUP BY ALL
+"""
+
+SUDO_AFTER_BREAK_IN_SQL = f"""
+SELECT s.host, l.ts AS login_ts, l.rhost, l."user" AS login_user, s.ts, s.message, s."user", s.sudo_user, s.command
+FROM (SELECT DISTINCT ts, host, rhost, "user" FROM ({SUCCESS_AFTER_FAILURES_SQL.strip()}) x) l
+JOIN (SELECT DISTINCT ts, host, message, "user", sudo_user, command FROM ({PARSE_SUDO_FIELDS_SQL.strip()}) y) s
+  ON s.host = l.host AND s.ts > l.ts AND s.ts <= l.ts + INTERVAL 60 MINUTE
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
+    "windows_shipping_delay": WINDOWS_SHIPPING_DELAY_SQL,
+    "sudo_after_break_in": SUDO_AFTER_BREAK_IN_SQL,
     "ingest_syslog": INGEST_SYSLOG_SQL,
     "sshd_connection_records": SSHD_CONNECTION_RECORDS_SQL,
     "parse_sudo_fields": PARSE_SUDO_FIELDS_SQL,

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
-from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, utc_day
+from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, in_utc_days
 from seclog.operators import anomaly, availability as AV, feed, graph, reports, sshd_stats as SS
 from seclog.operators import syslog as SL, syslog_stats as ST, windows as WN
 from seclog.operators.ssh import SSH_DEFAULTS, alert_episodes, next_tick, ssh_alerts
-from seclog.sources.tables import read_alert_history, read_probes, read_syslog, read_windows_events
+from seclog.sources.tables import read_alert_history, read_probes, read_syslog, read_win_arrivals, read_windows_events
 
 FIVE_MINUTES_US = 5 * MINUTE_US
 
@@ -91,7 +91,7 @@ def reprocess_syslog_range(spark: SparkSession, root: str, first_date=None, last
         latest = as_utc(_bounds(raw)[1]).date()
         first_date = first_date or latest
         last_date = last_date or latest
-    rows = SL.ingest_rows(raw.filter((utc_day("ts") >= F.lit(first_date)) & (utc_day("ts") <= F.lit(last_date))))
+    rows = SL.ingest_rows(raw.filter(in_utc_days("ts", first_date, last_date)))
     return rows.select(*S.INGEST_COLUMNS)
 
 
@@ -190,6 +190,11 @@ def success_after_failures(spark: SparkSession, root: str, limit: int = 10, wind
     return SS.success_after_failures(_records(spark, root), limit, window)
 
 
+def sudo_after_break_in(spark: SparkSession, root: str, window: str = "60 minutes") -> DataFrame:
+    """Privileged commands run on a host soon after a login that followed a burst of failures."""
+    return reports.sudo_after_break_in(success_after_failures(spark, root), parse_sudo_fields(spark, root), window)
+
+
 def ssh_attempt_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
     return SS.attempt_sessions(_records(spark, root), gap)
 
@@ -251,6 +256,11 @@ def windows_failed_logons(spark: SparkSession, root: str) -> DataFrame:
     return WN.failed_logons(read_windows_events(spark, root))
 
 
+def windows_shipping_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How late each Windows machine ships its events, and how many USB events the USB rule misses by it."""
+    return WN.shipping_delay(read_windows_events(spark, root), read_win_arrivals(spark, root))
+
+
 def dedup_win_events(spark: SparkSession, root: str) -> DataFrame:
     return WN.dedup_events(read_windows_events(spark, root))
 

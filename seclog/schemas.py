@@ -27,6 +27,12 @@ WIN_EVENTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# When each Windows event first reached the collector.
+WIN_ARRIVALS = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("log_name", T.StringType()),
+    T.StructField("record_number", T.LongType()), T.StructField("received_at", T.TimestampType()),
+])
+
 PROBES = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("probe_id", T.LongType()),

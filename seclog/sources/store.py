@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seclog import schemas as S
 from seclog.functions.timecols import utc_day
-from seclog.sources.tables import read_table
+from seclog.sources.tables import path_exists, read_table
 
 
 # The siem table has one more partition level: who wrote the rows. Ingest writes sudo
@@ -27,10 +28,17 @@ def table_path(store: str, name: str) -> str:
 
 
 def write_batch(df: DataFrame, store: str, name: str, batch_id: str) -> None:
-    """Write one batch, replacing whatever an earlier attempt of the same batch wrote."""
+    """Write one batch, replacing whatever an earlier attempt of the same batch wrote.
+
+    Days into which the batch has since been merged (see ``replace_dates``) are skipped.
+    """
     out = df
     if "event_date" not in out.columns:
         out = out.withColumn("event_date", utc_day("ts"))
+    merged = merged_batches(df.sparkSession, store, name).filter(F.col("merged_id") == batch_id)
+    days = [r["day"] for r in merged.select("day").distinct().collect()]
+    if days:
+        out = out.filter(~F.col("event_date").isin(days))
     out = out.withColumn("batch_id", F.lit(batch_id))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -38,13 +46,33 @@ def write_batch(df: DataFrame, store: str, name: str, batch_id: str) -> None:
         .parquet(table_path(store, name)))
 
 
+MERGED = T.StructType([T.StructField("day", T.DateType()), T.StructField("merged_id", T.StringType())])
+
+
+def merged_path(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/_merged/{name.replace('/', '_')}"
+
+
+def merged_batches(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """``day, merged_id``: batches whose rows of a day are now part of another batch."""
+    path = merged_path(store, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MERGED)
+    return spark.read.schema(MERGED).parquet(path)
+
+
 def replace_dates(df: DataFrame, store: str, name: str, batch_id: str, dates: list) -> None:
     """Replace every stored partition of the given days with the rows of ``df``.
 
     Each day folder is overwritten as a whole (all batches in it), days outside the list
-    are left untouched, and a day with no rows left ends up empty.
+    are left untouched, and a day with no rows left ends up empty. The batches replaced are
+    noted first, so that a late retry of one of them does not store its rows a second time.
     """
     base = table_path(store, name)
+    stored = read_table(df.sparkSession, store, name, T.StructType([]))
+    (stored.filter(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id))
+        .select(F.col("event_date").alias("day"), F.col("batch_id").alias("merged_id")).distinct()
+        .write.mode("append").parquet(merged_path(store, name)))
     for d in dates:
         day = df.filter(F.col("event_date") == F.lit(d)).drop("event_date")
         (day.withColumn("batch_id", F.lit(batch_id))
@@ -52,8 +80,12 @@ def replace_dates(df: DataFrame, store: str, name: str, batch_id: str, dates: li
             .partitionBy("batch_id").parquet(f"{base}/event_date={d.isoformat()}"))
 
 
-def stored_alert_ids(spark: SparkSession, store: str) -> DataFrame:
-    return read_table(spark, store, "siem", S.SIEM).select("alert_id").where(F.col("alert_id").isNotNull())
+def stored_alert_ids(spark: SparkSession, store: str, day=None) -> DataFrame:
+    """Ids of all stored alerts, or of those of one day (an alert's id contains its time)."""
+    siem = read_table(spark, store, "siem", S.SIEM)
+    if day is not None:
+        siem = siem.filter(F.col("event_date") == F.lit(day))
+    return siem.select("alert_id").where(F.col("alert_id").isNotNull())
 
 
 def new_alerts(alerts: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -75,24 +107,23 @@ def append_alerts(alerts: DataFrame, store: str, batch_id: str, known_ids: DataF
     return fresh
 
 
-def compact_days(spark: SparkSession, store: str, name: str, schema, dates: list, batch_id: str,
-                 files_per_day: int = 1) -> None:
-    """Rewrite each listed day of a table as one batch of ``files_per_day`` files.
+def compact_days(spark: SparkSession, store: str, name: str, schema, dates: list, batch_id: str) -> None:
+    """Rewrite each listed day of a table as one batch of files of an even, useful size.
 
     Streams leave one batch folder per micro-batch. The day's rows are first copied to a
     staging folder made by this call, the day folder is then overwritten from that copy
     (reading and overwriting one path in a single job is not allowed), and the staging
     folder is removed. Rows are unchanged; only their files and batch folder change.
+    ``siem`` is compacted by writer: name ``siem/source=ingest`` or ``siem/source=rules``.
     """
     import uuid
 
-    from seclog.sources.tables import read_table
     staging = f"{store.rstrip('/')}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
     data_cols = [f.name for f in schema.fields if f.name not in ("event_date", "batch_id", "source")]
     table = read_table(spark, store, name, schema)
     for d in dates:
         day = table.filter(F.col("event_date") == F.lit(d)).select(*data_cols)
-        day.repartition(files_per_day).write.mode("overwrite").parquet(f"{staging}/{d.isoformat()}")
+        day.hint("rebalance").write.mode("overwrite").parquet(f"{staging}/{d.isoformat()}")
     for d in dates:
         copy = spark.read.schema(day.schema).parquet(f"{staging}/{d.isoformat()}")
         replace_dates(copy.withColumn("event_date", F.lit(d)), store, name, batch_id, [d])

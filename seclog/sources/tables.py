@@ -12,6 +12,7 @@ INPUTS = {
     "win_events": S.WIN_EVENTS,
     "probes": S.PROBES,
     "alert_history": S.ALERT_HISTORY,
+    "win_arrivals": S.WIN_ARRIVALS,
 }
 
 
@@ -40,6 +41,10 @@ def read_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "alert_history")
 
 
+def read_win_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "win_arrivals")
+
+
 def stream_input(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Parquet read as a stream with a declared schema: a folder that files land in, or one file.
 
@@ -74,7 +79,7 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -99,7 +104,7 @@ def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType)
     """
     full = with_partitions(schema, source=(name == "siem"))
     path = f"{store.rstrip('/')}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     # Writers add folders below the table; drop any listing of it cached in this session.
     spark.catalog.refreshByPath(path)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_syslog", "win_events", "probes", "alert_history")
+TABLES = ("raw_syslog", "win_events", "probes", "alert_history", "win_arrivals")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

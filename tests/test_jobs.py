@@ -186,3 +186,22 @@ def test_compaction_keeps_rows_and_leaves_one_batch(spark, data_dir, scratch):
     assert batches("2026-03-04") == ["batch_id=compacted-1"]
     assert len(batches("2026-03-05")) == 3
     assert not os.listdir(f"{scratch}/_staging")
+
+
+def test_batch_stored_again_after_compaction_or_reprocessing_adds_nothing(spark, data_dir, scratch):
+    from seclog.sources.store import compact_days
+    r = raw(spark, data_dir)
+    day = dt.date(2026, 3, 4)
+    jobs.ingest_syslog_job(r, scratch, "first")
+
+    def rows(name, schema):
+        return sorted(map(str, read_table(spark, scratch, name, schema).drop("batch_id").collect()))
+
+    before = rows("syslog", S.INGEST_ROWS), rows("siem", S.SIEM)
+    compact_days(spark, scratch, "syslog", S.INGEST_ROWS, [day], "compacted")
+    compact_days(spark, scratch, "siem/source=ingest", S.SIEM, [day], "compacted")
+    jobs.ingest_syslog_job(r, scratch, "first")
+    assert (rows("syslog", S.INGEST_ROWS), rows("siem", S.SIEM)) == before
+    jobs.reprocess_syslog_range_job(r, scratch, day, day, "again")
+    jobs.ingest_syslog_job(r, scratch, "first")
+    assert (rows("syslog", S.INGEST_ROWS), rows("siem", S.SIEM)) == before

@@ -146,6 +146,8 @@ def test_tokens_decode_to_the_text(spark, docs):
     t = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     out = docs.select("text", t.encode(F.col("text")).alias("ids")).select("text", "ids", t.decode(F.col("ids")).alias("back"))
     assert out.where("back != coalesce(text, '') OR ids IS NULL").count() == 0
+    both = docs.select("text", t.encode(F.col("text")).alias("ids"), t.round_trip(F.col("text")).alias("t"))
+    assert both.where("t.text != coalesce(text, '') OR t.tokens != ids OR t IS NULL").count() == 0
 
 
 def test_scores_learned_from_labels(spark, docs, empty):

@@ -61,8 +61,9 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "d
     first = stored(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
                    .where("n > 1").select("hash", "first"), "first-places")
     wanted = first.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "hash")).alias("wanted"))
-    texts = (whole.select("doc", own.alias("text")).join(wanted, "doc")
-             .select(F.explode(let(line_chunks(F.col("text")), lambda c: F.transform("wanted", lambda w: F.struct(
+    # Taking the whole row here lets Spark shuffle the documents once for this join and the last one.
+    texts = (whole.join(wanted, "doc")
+             .select(F.explode(let(let(F.col("row"), lambda row: line_chunks(row[text])), lambda c: F.transform("wanted", lambda w: F.struct(
                  w["hash"].alias("hash"), F.get(c, w["at"])["chunk"].alias("chunk"))))).alias("t"))
              .select("t.hash", "t.chunk").dropDuplicates(["hash"]))
     repeats = (places.join(first, "hash").where(F.struct("doc", "at") != F.col("first")).select("hash", "doc", "at").join(texts, "hash")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, in_utc_days
-from seclog.operators import anomaly, availability as AV, feed, graph, reports, sshd_stats as SS
-from seclog.operators import syslog as SL, syslog_stats as ST, windows as WN
+from seclog.operators import anomaly, availability as AV, feed, graph, lateness, reports, sshd_stats as SS
+from seclog.operators import syslog as SL, syslog_stats as ST, templates, windows as WN
 from seclog.operators.ssh import SSH_DEFAULTS, alert_episodes, next_tick, ssh_alerts
-from seclog.sources.tables import read_alert_history, read_probes, read_syslog, read_win_arrivals, read_windows_events
+from seclog.sources.tables import read_alert_history, read_input, read_probes, read_syslog, read_win_arrivals, read_windows_events
 
 FIVE_MINUTES_US = 5 * MINUTE_US
 
@@ -95,6 +95,11 @@ def reprocess_syslog_range(spark: SparkSession, root: str, first_date=None, last
     return rows.select(*S.INGEST_COLUMNS)
 
 
+def log_template_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Shapes of log messages per program, with how often and where they occur."""
+    return templates.template_catalog(read_syslog(spark, root))
+
+
 def host_identity_map(spark: SparkSession, root: str) -> DataFrame:
     return ST.host_identity_map(read_syslog(spark, root))
 
@@ -146,6 +151,13 @@ def ssh_alerts_replay(spark: SparkSession, root: str, **params) -> DataFrame:
     return ssh_alerts(SL.stored_syslog(read_syslog(spark, root)), run_at=None, **{**SSH_DEFAULTS, **params})
 
 
+def ssh_alert_stream_restart_gap(spark: SparkSession, root: str, delay: str = "1 minute") -> DataFrame:
+    """SSH alerts that a stream emitted only after it was started again, and how late."""
+    deliveries = read_input(spark, root, "syslog_deliveries")
+    read = lateness.known_from(read_input(spark, root, "syslog_arrivals"), deliveries, "read_at")
+    return lateness.restart_gaps(lateness.ssh_rows_known(SL.stored_syslog(read_syslog(spark, root)), read), deliveries, delay)
+
+
 def ssh_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return alert_episodes(ssh_alerts_replay(spark, root))
 

@@ -33,6 +33,16 @@ WIN_ARRIVALS = T.StructType([
     T.StructField("record_number", T.LongType()), T.StructField("received_at", T.TimestampType()),
 ])
 
+# Which deliveries brought a received line, and when each one landed and was read by a stream run.
+SYSLOG_ARRIVALS = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("sender_ip", T.StringType()),
+    T.StructField("delivery_id", T.LongType()),
+])
+SYSLOG_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("read_at", T.TimestampType()), T.StructField("run_id", T.LongType()),
+])
+
 PROBES = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("probe_id", T.LongType()),

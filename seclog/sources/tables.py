@@ -13,6 +13,8 @@ INPUTS = {
     "probes": S.PROBES,
     "alert_history": S.ALERT_HISTORY,
     "win_arrivals": S.WIN_ARRIVALS,
+    "syslog_arrivals": S.SYSLOG_ARRIVALS,
+    "syslog_deliveries": S.SYSLOG_DELIVERIES,
 }
 
 

@@ -1,10 +1,13 @@
-"""Removal of passages that repeat across a corpus, by content-defined chunks of lines.
+"""Removal of passages that repeat across a corpus, found by content-defined anchors.
 
-A text is cut into lines; a long line is cut further where a clause ends, so that a passage
-within one line is seen too. A rolling hash over the hashes of neighbouring lines decides
-where chunks end: at its local minima. The decision looks only at nearby lines, so a passage
-gets the same chunks wherever it stands, and no inner chunk has fewer than two lines.
-Chunks that occur more than once anywhere are removed except at their first place.
+A text is cut into words. Two kinds of anchors mark places that can be recognised elsewhere:
+chunks of lines or clauses, which end at local minima of a rolling hash, and runs of ``GRAM``
+words that begin at the least hash of ``SPREAD`` neighbouring places. The second kind leaves no
+stretch of ``GRAM + SPREAD`` words without an anchor, with or without punctuation, and both look
+only at nearby words, so a passage has the same anchors wherever it stands.
+
+Anchors only show where to look. From each one that stands elsewhere too, the two texts are
+compared word by word to both sides, and all that agrees is one passage.
 """
 
 from __future__ import annotations
@@ -14,19 +17,40 @@ from pyspark.sql import functions as F
 
 from seclog.llm.rows import let, packed, quoted, stored, unpacked
 
-#: A line or clause with the marks, line breaks and blanks that end it. Every character is in one.
-LINE = r"[^.,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+"
+#: A word with the marks, line breaks and blanks that end it. Every character is in one.
+WORD = r"[^ .,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+| ++"
+#: Words of an anchor, and places of which one at least begins an anchor.
+GRAM, SPREAD = 16, 32
+#: Words compared on either side of an anchor; where more agree, the next anchor takes over.
+REACH = GRAM + SPREAD + 2
+#: Places searched for anchors in one go.
+SECTION = 2000
 
 
-def line_chunks(text: Column) -> Column:
-    """Chunks of a text as ``array<struct<chunk, lines>>``; joined, they give the text again."""
-    def chunks(lines: Column) -> Column:
-        return let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: let(rolled(h), lambda r: let(
-            ends(r), lambda e: F.transform(e, lambda end, k: between(lines, F.when(k > 0, F.get(e, k - 1)).otherwise(0), end)))))
+def words_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def joined(words: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(words, start + 1, end - start), "")
+
+
+def rolled(h: Column) -> Column:
+    """Hash over each item and the one before it."""
+    return F.transform(h, lambda x, i: F.xxhash64(x, F.when(i > 0, F.get(h, i - 1))))
 
-    def rolled(h: Column) -> Column:
-        """Hash over each line and the one before it."""
-        return F.transform(h, lambda x, i: F.xxhash64(x, F.when(i > 0, F.get(h, i - 1))))
+
+def chunks_of(words: Column) -> Column:
+    """Chunks of lines or clauses as ``array<struct<chunk, lines, at>>``; ``at`` counts the words before."""
+    def chunks(stops: Column) -> Column:
+        """``stops`` has the number of words up to each line's end."""
+        def start(k: Column) -> Column:
+            return F.when(k > 0, F.get(stops, k - 1)).otherwise(0)
+
+        lines = F.transform(stops, lambda stop, k: F.xxhash64(joined(words, start(k), stop)))
+        return let(lines, lambda h: let(rolled(h), lambda r: let(ends(r), lambda e: F.transform(e, lambda end, k: let(
+            F.when(k > 0, F.get(e, k - 1)).otherwise(0), lambda first: F.struct(
+                joined(words, start(first), F.get(stops, end - 1)).alias("chunk"), (end - first).alias("lines"), start(first).alias("at")))))))
 
     def ends(r: Column) -> Column:
         """Numbers of lines up to each chunk's end: every local minimum, and the last line."""
@@ -34,50 +58,102 @@ def line_chunks(text: Column) -> Column:
         return F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (
             (i > 1) & (F.get(r, i - 1) < F.get(r, i - 2)) & (F.get(r, i - 1) <= F.get(r, i))))
 
-    def between(lines: Column, start: Column, end: Column) -> Column:
-        return F.struct(F.array_join(F.slice(lines, start + 1, end - start), "").alias("chunk"), (end - start).alias("lines"))
+    n = F.size(words)
+    stops = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | F.substring(F.rtrim(F.get(words, i - 1)), -1, 1).isin(*".,;:!?\n"))
+    return F.when(n > 0, let(stops, chunks)).otherwise(F.array())
+
 
-    lines = F.regexp_extract_all(text, F.lit(LINE), 0)
-    return F.when(F.length(text) > 0, let(lines, chunks)).otherwise(F.array())
+def line_chunks(text: Column) -> Column:
+    """Chunks of a text as ``array<struct<chunk, lines, at>>``; joined, they give the text again."""
+    return let(words_of(text), chunks_of)
 
 
-def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "doc_id", min_chars: int = 40) -> DataFrame:
-    """All rows of ``docs`` with repeated multi-line chunks cut from ``text``.
+def gram_starts(words: Column) -> Column:
+    """Places where an anchor of ``GRAM`` words begins: the least hash of every ``SPREAD`` places."""
+    def least(near: Column, start: Column) -> Column:
+        """The last place of the least hash among those ``near``, which begin at ``start``."""
+        return start + F.size(near) - F.array_position(F.reverse(near), F.array_min(near)).cast("int")
+
+    def following(r: Column, at: Column) -> Column:
+        """The first smaller hash within ``SPREAD`` places, else the least one there."""
+        return let(F.slice(r, at + 2, SPREAD), lambda near: F.when(
+            F.array_min(near) < F.get(r, at), at + F.array_position(F.transform(near, lambda x: x < F.get(r, at)), True).cast("int"))
+            .otherwise(least(near, at + 1)))
 
-    Adds ``removed_chunks`` and ``removed_chars``. A chunk counts when it has two lines and
-    ``min_chars`` characters at least. Its first place, by smallest id and then position,
-    keeps it. Texts are compared by their bytes: chunks with equal hashes but different
-    text stay. Empty texts stay empty and NULL stays NULL. Rows that repeat both id and
-    text count as one document and stay alike. Rows without an id come first.
+    def section(r: Column, start: Column) -> Column:
+        last = F.least(start + SECTION + SPREAD, F.size(r) - 1)
+        return F.aggregate(F.sequence(start, last), F.array(least(F.slice(r, start + 1, SPREAD), start)), lambda found, _: F.when(
+            F.element_at(found, -1) < last, F.concat(found, F.array(following(r, F.element_at(found, -1))))).otherwise(found))
 
-    Only hashes are shuffled to find what repeats. The text of each first place is then
-    fetched and sent along to the documents that repeat it, which compare it with their own.
+    places = F.size(words) - GRAM + 1
+    return F.when(places >= SPREAD, let(F.transform(words, lambda x: F.xxhash64(x)), lambda h: let(F.slice(rolled(h), 1, places), lambda r: F.array_distinct(
+        F.flatten(F.transform(F.sequence(F.lit(0), places - SPREAD, F.lit(SECTION)), lambda start: section(r, start))))))).otherwise(F.array().cast("array<int>"))
+
+
+def anchors(text: Column, min_chars: int) -> Column:
+    """Both kinds of anchors as ``array<struct<at, hash>>``."""
+    def both(words: Column) -> Column:
+        chunks = F.filter(chunks_of(words), lambda c: (c["lines"] > 1) & (F.length(c["chunk"]) >= min_chars))
+        return F.concat(F.transform(chunks, lambda c: F.struct(c["at"].alias("at"), F.xxhash64(c["chunk"]).alias("hash"))),
+                        F.transform(gram_starts(words), lambda at: F.struct(at.alias("at"), F.xxhash64(joined(words, at, at + GRAM)).alias("hash"))))
+    return let(words_of(text), both)
+
+
+def agreeing(words: Column, part: Column, start: Column, at: Column, min_chars: int) -> Column:
+    """Runs ``first, end`` of ``words`` that equal ``part`` laid at ``start``, hold an anchor of ``at`` and have ``min_chars``."""
+    differ = F.filter(F.sequence(F.lit(0), F.size(part)), lambda i: ~F.coalesce(F.get(part, i) == F.get(words, start + i), F.lit(False)))
+    runs = let(F.concat(F.array(F.lit(-1)), differ), lambda d: F.transform(F.sequence(F.lit(1), F.size(d) - 1), lambda k: F.struct(
+        (start + F.get(d, k - 1) + 1).alias("first"), (start + F.get(d, k)).alias("end"))))
+    return F.filter(runs, lambda r: (r["first"] < r["end"]) & F.exists(at, lambda a: (a >= r["first"]) & (a < r["end"]))
+                    & (F.length(joined(words, r["first"], r["end"])) >= min_chars))
+
+
+def without(words: Column, runs: Column) -> Column:
+    """``rest, n``: the text of all words outside ``runs``, and how many passages that took out."""
+    def gap(done: Column, first: Column) -> Column:
+        return F.array(F.struct(done["end"].alias("first"), first.alias("end")))
+
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"), F.array().cast("array<struct<first:int,end:int>>").alias("gaps"))
+    merged = F.aggregate(F.array_sort(runs), start, lambda done, r: F.struct(
+        F.greatest(done["end"], r["end"]).alias("end"), (done["n"] + F.when((r["first"] > done["end"]) | (done["n"] == 0), 1).otherwise(0)).alias("n"),
+        F.when(r["first"] > done["end"], F.concat(done["gaps"], gap(done, r["first"]))).otherwise(done["gaps"]).alias("gaps")))
+    return let(merged, lambda m: F.struct(F.array_join(F.transform(F.concat(m["gaps"], gap(m, F.size(words))), lambda g: joined(
+        words, g["first"], g["end"])), "").alias("rest"), m["n"].alias("n")))
+
+
+def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "doc_id", min_chars: int = 40) -> DataFrame:
+    """All rows of ``docs`` with passages cut from ``text`` that stand at an earlier place too.
+
+    Adds ``removed_chunks``, the number of passages cut, and ``removed_chars``. A passage is cut
+    as far as it agrees with the first place of one of its anchors, by smallest id and then
+    position, and when it has ``min_chars`` characters at least. Texts are compared word by
+    word: those with equal hashes but different text stay. Empty texts stay empty and NULL
+    stays NULL. Rows that repeat both id and text count as one document and stay alike. Rows
+    without an id come first.
+
+    Only hashes are shuffled to find what repeats. Anchors at the same distance from their
+    first places share one part of the earlier text, which is fetched once and sent along to
+    the documents that repeat it.
     """
     own = F.col(f"row.{quoted(text)}")
     whole = packed(docs).withColumn("doc", F.struct(F.col(f"row.{quoted(id_col)}").alias("id"), F.xxhash64(own).alias("print")))
-    places = stored(whole.select("doc", F.posexplode(line_chunks(own)).alias("at", "c"))
-                    .where((F.col("c.lines") > 1) & (F.length("c.chunk") >= min_chars))
-                    .select("doc", "at", F.xxhash64("c.chunk").alias("hash")), "chunk-places")
-    first = stored(places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
-                   .where("n > 1").select("hash", "first"), "first-places")
-    wanted = first.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "hash")).alias("wanted"))
+    places = stored(whole.select("doc", F.explode(anchors(own, min_chars)).alias("a")).select("doc", "a.at", "a.hash"), "anchor-places")
+    first = (places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
+             .where("n > 1").select("hash", "first"))
+    start = F.greatest(F.min("at") - REACH, F.lit(0), F.col("shift"))
+    matches = stored(places.join(first, "hash").where(F.struct("doc", "at") != F.col("first"))
+                     .groupBy("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
+                     .agg(F.collect_set("at").alias("at"), start.alias("start"), (F.max("at") + REACH).alias("end"))
+                     .select("doc", "at", "start", "source", (F.col("start") - F.col("shift")).alias("from"), (F.col("end") - F.col("shift")).alias("to")), "matches")
+    wanted = matches.groupBy(F.col("source").alias("doc")).agg(F.collect_set(F.struct("from", "to")).alias("wanted"))
     # Taking the whole row here lets Spark shuffle the documents once for this join and the last one.
-    texts = (whole.join(wanted, "doc")
-             .select(F.explode(let(let(F.col("row"), lambda row: line_chunks(row[text])), lambda c: F.transform("wanted", lambda w: F.struct(
-                 w["hash"].alias("hash"), F.get(c, w["at"])["chunk"].alias("chunk"))))).alias("t"))
-             .select("t.hash", "t.chunk").dropDuplicates(["hash"]))
-    repeats = (places.join(first, "hash").where(F.struct("doc", "at") != F.col("first")).select("hash", "doc", "at").join(texts, "hash")
-               .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("at", "chunk"))).alias("repeats")))
-    kept = whole.join(repeats, "doc", "left").withColumn("cut", F.when(F.col("repeats").isNotNull(), let(line_chunks(own), lambda c: let(
-        F.transform(F.filter("repeats", lambda r: F.get(c, r["at"])["chunk"] == r["chunk"]), lambda r: r["at"]),
-        lambda at: F.struct(without(c, at).alias("rest"), F.size(at).alias("n"))))))
+    parts = (whole.join(wanted, "doc")
+             .select(F.col("doc").alias("source"), F.explode(let(let(F.col("row"), lambda row: words_of(row[text])), lambda words: F.transform(
+                 "wanted", lambda w: F.struct(w["from"].alias("from"), w["to"].alias("to"), joined(words, w["from"], w["to"]).alias("part"))))).alias("p"))
+             .select("source", "p.*").dropDuplicates(["source", "from", "to"]))
+    repeats = matches.join(parts, ["source", "from", "to"]).groupBy("doc").agg(F.collect_list(F.struct("start", "at", "part")).alias("repeats"))
+    kept = whole.join(repeats, "doc", "left").withColumn("cut", F.when(F.col("repeats").isNotNull(), let(words_of(own), lambda words: without(
+        words, F.flatten(F.transform("repeats", lambda r: let(words_of(r["part"]), lambda part: agreeing(words, part, r["start"], r["at"], min_chars))))))))
     rest = F.coalesce("cut.rest", own)
     return unpacked(kept, docs.columns, **{
         text: rest, "removed_chunks": F.coalesce("cut.n", F.lit(0)), "removed_chars": F.coalesce(F.length(own) - F.length(rest), F.lit(0))})
-
-
-def without(chunks: Column, cuts: Column) -> Column:
-    """The text of all chunks but those at ``cuts`` (sorted positions), in one piece for each gap."""
-    bounds = F.concat(F.array(F.lit(-1)), cuts, F.array(F.size(chunks)))
-    return let(bounds, lambda b: F.array_join(F.transform(F.sequence(F.lit(1), F.size(b) - 1), lambda k: F.array_join(
-        F.transform(F.slice(chunks, F.get(b, k - 1) + 2, F.get(b, k) - F.get(b, k - 1) - 1), lambda c: c["chunk"]), "")), ""))

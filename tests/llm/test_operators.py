@@ -70,6 +70,22 @@ def test_repeated_passage_stays_only_in_its_first_document(docs, empty, texts):
     assert remove_repeated_chunks(empty).count() == 0
 
 
+@pytest.mark.parametrize("mark", [".", ""])
+def test_passage_of_51_words_goes_whole(spark, mark):
+    r = random.Random(5)
+
+    def prose(n):
+        return " ".join(w + (mark if k % 9 == 8 else "") for k, w in enumerate(words(r, n)))
+
+    rows, expected = [], {}
+    for k in range(0, 80, 2):
+        passage, before, after = prose(51), prose(r.randint(0, 90)), prose(r.randint(1, 90))
+        rows += [(k, f"{prose(40)} {passage} {prose(60)}"), (k + 1, f"{before} {passage} {after}")]
+        expected[k], expected[k + 1] = rows[-2][1], f"{before} {after}"
+    out = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == expected
+
+
 def shingles(text: str | None, n: int) -> set:
     w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))} if w else set()

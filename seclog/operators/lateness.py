@@ -61,6 +61,15 @@ def emission_times(rows: DataFrame, delay: str, every: str) -> DataFrame:
         F.timestamp_micros("run").alias("run_at"), "emitted_at")
 
 
+def seen_by_stream(rows: DataFrame, read: DataFrame, delay: str, window: str, every: str) -> DataFrame:
+    """``rows`` with each ``run_at`` whose window holds them and that a stream emitted after reading them.
+
+    ``read`` are all rows the stream reads, counted or not: each one moves its time on.
+    """
+    runs = F.explode(runs_covering(F.col("ts"), duration_us(window), duration_us(every)))
+    return rows.withColumn("run_at", runs).join(emission_times(read, delay, every), "run_at").where(F.col("known_at") <= F.col("emitted_at"))
+
+
 def restart_gaps(rows: DataFrame, deliveries: DataFrame, delay: str = "1 minute") -> DataFrame:
     """SSH alerts that a stream emitted only when it was started again, later than scheduled.
 

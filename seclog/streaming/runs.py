@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.timecols import as_utc, duration_us, micros
+from seclog.operators import lateness as LT
 from seclog.operators import syslog as SL
-from seclog.operators.ssh import SSH_DEFAULTS, ssh_alerts
-from seclog.operators.windows import latest_ts, select_channels, usb_alerts
+from seclog.operators.ssh import SSH_DEFAULTS, rank_connections, ssh_alerts
+from seclog.operators.windows import latest_ts, rank_usb_hosts, select_channels, usb_alerts, usb_events
 from seclog.session import run_folder
-from seclog.sources.tables import read_syslog, read_table, read_windows_events, stream_input, stream_table
+from seclog.sources.tables import read_input, read_syslog, read_table, read_win_arrivals, read_windows_events, stream_table
 from seclog.streaming import jobs
 
 
@@ -110,62 +111,28 @@ def _gap(rule: str, replay: DataFrame, emitted: DataFrame, latest, delay_us: int
             .select(F.lit(rule).alias("rule"), "host", "ts", "status", "replay_count", "stream_count"))
 
 
-def deliver_in_order(df: DataFrame, folder: str, deliveries: int):
-    """Yield after writing each of ``deliveries`` consecutive slices of ``df`` (in stored row
-    order) into ``folder``, so a stream restarted after each one sees them arrive in turn.
-
-    Stored order is the position from ``monotonically_increasing_id`` on the plain scan;
-    slice bounds are approximate quantiles of it (a small driver-side result).
-    """
-    seq = df.withColumn("_seq", F.monotonically_increasing_id())
-    cuts = seq.approxQuantile("_seq", [i / deliveries for i in range(1, deliveries)], 0.001) if deliveries > 1 else []
-    bounds = [None, *cuts, None]
-    for k in range(deliveries):
-        lo, hi = bounds[k], bounds[k + 1]
-        part = seq
-        if lo is not None:
-            part = part.filter(F.col("_seq") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("_seq") < F.lit(hi))
-        part.drop("_seq").write.mode("append").parquet(folder)
-        yield k
-
-
-def stream_vs_replay_gap(spark: SparkSession, root: str, delay: str = "1 minute", deliveries: int = 4) -> DataFrame:
+def stream_vs_replay_gap(spark: SparkSession, root: str, delay: str = "1 minute") -> DataFrame:
     """Alerts the continuous SSH and USB jobs emitted, compared with a full replay.
 
-    The tables reach the streams in their stored order, in ``deliveries`` consecutive
-    slices; the stream is restarted on its checkpoint after each one, so rows stored
-    after newer ones arrive late. status: 'lost' (the replay alerts, the window was final,
-    the stream did not emit it - its rows came after the watermark), 'changed' (emitted
-    with another count or breakdown), 'extra' (emitted, not in the replay), 'open'
-    (window not yet final when the input ended).
+    What the jobs had read by the time they emitted a window comes from the recorded arrivals:
+    the SSH job reads a line with its delivery, the USB job an event when the collector
+    receives it. status: 'lost' (the replay alerts, the window was final, the stream did not
+    emit it - rows came too late), 'changed' (emitted with another count or breakdown),
+    'extra' (emitted, not in the replay), 'open' (no row read so far makes the window final).
     """
-    from seclog import schemas as S_
-    d = duration_us(delay)
-    run = run_folder(spark, "stream-vs-replay")
-    raw = read_syslog(spark, root)
+    stored = SL.stored_syslog(read_syslog(spark, root))
+    read = LT.known_from(read_input(spark, root, "syslog_arrivals"), read_input(spark, root, "syslog_deliveries"), "read_at")
+    lines = LT.ssh_rows_known(stored, read)
+    counted = LT.seen_by_stream(lines, lines, delay, SSH_DEFAULTS["window"], SSH_DEFAULTS["every"])
+    ssh_gap = _gap("ssh", ssh_alerts(stored, run_at=None, **SSH_DEFAULTS), rank_connections(counted.select("run_at", "host", "rhost")),
+                   latest_ts(lines), duration_us(delay), True)
+
     win = read_windows_events(spark, root)
-    run_at = latest_ts(win)
-    for _ in deliver_in_order(spark.read.schema(S_.RAW_SYSLOG).parquet(f"{root.rstrip('/')}/raw_syslog.parquet"),
-                              f"{run}/syslog-in", deliveries):
-        stored = SL.stored_syslog(stream_table_folder(spark, f"{run}/syslog-in", S_.RAW_SYSLOG))
-        jobs.ssh_alert_stream(stored, f"{run}/store", f"{run}/ck-ssh", delay=delay).awaitTermination()
-    for _ in deliver_in_order(spark.read.schema(S_.WIN_EVENTS).parquet(f"{root.rstrip('/')}/win_events.parquet"),
-                              f"{run}/win-in", deliveries):
-        beats_stream = select_channels(stream_table_folder(spark, f"{run}/win-in", S_.WIN_EVENTS), run_at)
-        jobs.usb_alert_stream(beats_stream, f"{run}/store", f"{run}/ck-usb", delay=delay).awaitTermination()
-    stored = SL.stored_syslog(raw)
-    ssh_latest = stored.agg(F.max("ts")).first()[0]
-    ssh_gap = _gap("ssh", ssh_alerts(stored, run_at=None, **SSH_DEFAULTS),
-                   read_alerts(spark, f"{run}/store", "ssh", S.SSH_ALERT_COLUMNS), ssh_latest, d, True)
-    beats = select_channels(win, run_at)
-    usb_latest = beats.agg(F.max("ts")).first()[0]
-    usb_gap = _gap("usb", usb_alerts(beats, run_at=None),
-                   read_alerts(spark, f"{run}/store", "usb", S.USB_ALERT_COLUMNS), usb_latest, d, False)
+    beats = select_channels(win, latest_ts(win))
+    event = ["ts", "log_name", "record_number"]
+    received = read_win_arrivals(spark, root).groupBy(*event).agg(F.min("received_at").alias("known_at"))
+    events = beats.join(received.where(F.col("known_at").isNotNull()), event)
+    counts = (LT.seen_by_stream(usb_events(events), events, delay, "1 minute", "1 minute")
+              .groupBy("run_at", F.col("host.name").alias("host")).agg(F.count(F.lit(1)).alias("n")))
+    usb_gap = _gap("usb", usb_alerts(beats, run_at=None), rank_usb_hosts(counts), latest_ts(events), duration_us(delay), False)
     return ssh_gap.unionByName(usb_gap)
-
-
-def stream_table_folder(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A landing folder read as a stream, its rows dealt over the session's cores."""
-    return stream_input(spark, folder, schema).repartition(spark.sparkContext.defaultParallelism, "ts")

@@ -148,8 +148,8 @@ def test_usb_and_windows_ingest_streams_resume(spark, data_dir, scratch):
     assert same(got, expect)
 
 
-def test_gap_statuses_and_ordered_deliveries(spark, scratch):
-    from seclog.streaming.runs import _gap, deliver_in_order
+def test_gap_statuses(spark):
+    from seclog.streaming.runs import _gap
     from tests.helpers import at
     cols = "host string, ts timestamp, count bigint, connections array<struct<rhost:string,count:bigint>>"
     replay = spark.createDataFrame([("h1", at(minutes=10), 10, [("a", 10)]), ("h2", at(minutes=10), 12, [("a", 12)]),
@@ -160,9 +160,30 @@ def test_gap_statuses_and_ordered_deliveries(spark, scratch):
     got = {r["host"]: r["status"] for r in _gap("ssh", replay, emitted, at(hours=5, minutes=0, seconds=30),
                                                 60_000_000, True).collect()}
     assert got == {"h2": "changed", "h3": "lost", "h4": "open", "h5": "extra"}
-    rows = spark.createDataFrame([(at(minutes=i), "syslog", "s", f"m{i}") for i in range(40)],
-                                 "ts timestamp, type string, sender_ip string, message string").coalesce(1)
-    seen = []
-    for k in deliver_in_order(rows, f"{scratch}/in", 4):
-        seen.append(spark.read.parquet(f"{scratch}/in").count())
-    assert seen[-1] == 40 and seen == sorted(seen) and len(seen) == 4
+
+
+def test_rows_that_arrive_late_lose_and_change_alerts(spark, scratch):
+    """Log lines, events and arrival times are made up for the test."""
+    from seclog.functions import patterns as P
+    from seclog.streaming.runs import stream_vs_replay_gap
+    from tests.helpers import at, raw_lines, win_rows
+
+    def lines(host, n, minute):
+        return [(f"<38>Jan  1 00:00:01 {host} sshd[7]: Failed password for root from 10.0.0.9 port 4022 ssh2",
+                 at(minutes=minute, seconds=i + 1), f"192.0.2.{len(host)}") for i in range(n)]
+
+    late = {at(minutes=1, seconds=1)}
+    sent = lines("a", 10, 1) + lines("bb", 11, 1) + lines("ccc", 12, 2) + lines("dddd", 10, 30)
+    usb = P.USB_EVENT_IDS[0]
+    events = [(at(minutes=1, seconds=30), usb, "pc1"), (at(minutes=20), usb, "pc2"), (at(minutes=30), usb, "pc3")]
+    tables = {
+        "raw_syslog": raw_lines(spark, sent), "win_events": win_rows(spark, events),
+        "syslog_arrivals": spark.createDataFrame([(ts, ip, 3 if ts in late else 1 if ts < at(minutes=30) else 2) for _, ts, ip in sent], S.SYSLOG_ARRIVALS),
+        "syslog_deliveries": spark.createDataFrame([(k, at(minutes=m), at(minutes=m), 1) for k, m in ((1, 3), (2, 31), (3, 60))], S.SYSLOG_DELIVERIES),
+        "win_arrivals": spark.createDataFrame([(ts, "Microsoft-Windows-DriverFrameworks-UserMode/Operational", k, at(hours=3) if k == 0 else ts)
+                                               for k, (ts, _, _) in enumerate(events)], S.WIN_ARRIVALS)}
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    got = {(r["rule"], r["host"], r["status"], r["replay_count"], r["stream_count"]) for r in stream_vs_replay_gap(spark, scratch).collect()}
+    assert got == {("ssh", "a", "lost", 10, None), ("ssh", "bb", "changed", 11, 10), ("ssh", "dddd", "open", 10, None),
+                   ("usb", "pc1", "lost", None, None), ("usb", "pc3", "open", None, None)}

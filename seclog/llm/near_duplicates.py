@@ -241,19 +241,20 @@ def _cluster_links(clusters: DataFrame, plain: DataFrame, words: int, percent: i
     itself, most of such a cluster is usually one component; what lies outside the largest
     one then meets every block. Every pair is thus compared or already connected.
     """
-    sizes = clusters.groupBy("cluster").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = clusters.groupBy("cluster").agg(needed.alias("blocks"))
     spread = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = stored(clusters.join(sizes, "cluster").withColumn("block", spread).join(plain, "doc_id").select("cluster", "blocks", "block", "doc_id", "text"), "cluster-texts")
+    members = stored(clusters.join(sizes, "cluster").withColumn("block", spread).join(plain, "doc_id").select("cluster", "blocks", "block", "doc_id", "n_shingles", "text"), "cluster-texts")
     within = stored(members.groupBy("cluster", "block").applyInPandas(link_block(words, percent), "a long, b long"), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return within
     parts = components(within).select(F.col("node").alias("doc_id"), "component")
-    placed = stored(large.select("cluster", "blocks", "block", "doc_id").distinct().join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    placed = stored(large.select("cluster", "blocks", "block", "doc_id", "n_shingles").distinct().join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
     main = (placed.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
     outside = placed.join(main, "cluster").where("component != main")
-    groups = outside.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("groups"))
+    groups = outside.groupBy("cluster").agg(needed.alias("groups"))
     others = outside.join(groups, "cluster").select("doc_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("meets"), F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("groups")).cast("int").alias("group"))
     left = large.join(groups, "cluster").select("cluster", F.col("block").alias("meets"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "doc_id", "text")
     right = large.join(others, "doc_id").select("cluster", "meets", "group", "doc_id", "text")

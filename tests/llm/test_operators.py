@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,17 @@ def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch, block):
     assert len(out) == len(texts) + 1
 
 
+def test_long_texts_outside_the_main_component_are_dealt_by_size(spark, monkeypatch):
+    def rows_met(*_):
+        return lambda rows: pd.DataFrame({"a": [len(rows)], "b": [0]})
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 200)
+    monkeypatch.setattr(near_duplicates, "link_block", rows_met)
+    clusters = spark.createDataFrame([(1000 + k, 1000, 100) for k in range(40)], "doc_id long, cluster long, n_shingles long")
+    plain = clusters.select("doc_id", F.lit(b"text").alias("text"))
+    assert near_duplicates._cluster_links(clusters, plain, 5, 80).agg(F.max("a")).first()[0] < 20
+
+
 def test_one_document_of_each_group_stays(docs, empty):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns

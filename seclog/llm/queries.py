@@ -13,6 +13,7 @@ from seclog.llm.license_scan import scan_licenses
 from seclog.llm.line_chunks import remove_repeated_chunks
 from seclog.llm.near_duplicates import near_duplicates
 from seclog.llm.neighbour_index import search
+from seclog.llm.periodic_runs import collapse_runs
 from seclog.llm.quality_trees import fit_quality, score_quality
 from seclog.llm.rows import held_out, read_table
 from seclog.llm.shards import assign_shards
@@ -101,3 +102,21 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).cast("long").alias("text_crc32"))
     return assign_shards(rows, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For every document: how many periodic runs it has, the run that repeats most often, and digests of all runs and of the text without repeats.
+
+    Of runs that repeat equally often, the first one counts, then the one with the shortest period.
+    """
+    def more(a, b):
+        """Whether ``b`` repeats more often than ``a``, compared as exact fractions."""
+        return a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"])
+
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda a, b: F.when(more(a, b), b).otherwise(a))
+    found = collapse_runs(docs).withColumn("best", best)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seclog.llm.bpe import Tokenizer
 from seclog.llm.exact_copies import find_copies
+from seclog.llm.languages import fit_languages, tell_languages
 from seclog.llm.license_scan import scan_licenses
 from seclog.llm.line_chunks import remove_repeated_chunks
 from seclog.llm.near_duplicates import near_duplicates
@@ -20,12 +21,12 @@ from seclog.llm.shards import assign_shards
 from seclog.llm.source_mix import mix_sources
 from seclog.llm.toxic_spans import fit_toxicity, score_toxicity
 
-#: Vocabulary file within the folder that TOKENIZER_DIR names.
-VOCABULARY = "byte_bpe_50k.json"
+#: Vocabulary files within the folder that TOKENIZER_DIR names.
+VOCABULARY, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -104,6 +105,13 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     return assign_shards(rows, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number")
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fold that name theirs."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    languages = fit_languages(spark, docs.where(~held_out(F.col("doc_id"))), vocabulary_path(PIECES))
+    return tell_languages(docs, languages).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """For every document: how many periodic runs it has, the run that repeats most often, and digests of all runs and of the text without repeats.
 

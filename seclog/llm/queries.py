@@ -19,6 +19,7 @@ from seclog.llm.quality_trees import fit_quality, score_quality
 from seclog.llm.rows import held_out, read_table
 from seclog.llm.shards import assign_shards
 from seclog.llm.source_mix import mix_sources
+from seclog.llm.token_alignment import align_tokens
 from seclog.llm.toxic_spans import fit_toxicity, score_toxicity
 
 #: Vocabulary files within the folder that TOKENIZER_DIR names.
@@ -112,6 +113,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return tell_languages(docs, languages).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over one another in every document."""
+    def digest(groups):
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    found = align_tokens(read_table(spark, root, "documents"), vocabulary_path(), vocabulary_path(PIECES), digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """For every document: how many periodic runs it has, the run that repeats most often, and digests of all runs and of the text without repeats.
 

@@ -31,7 +31,9 @@ from seclog.llm.rows import quoted, stored
 from seclog.session import ship_package
 
 #: Characters of text that are encoded at once, and links in a block of documents; a longer text is taken alone.
-CHARS, LINKS = 1 << 18, 4_000_000
+CHARS, LINKS = 1 << 18, 1_000_000
+#: Rows of which the texts are unpacked at once.
+ROWS_AT_ONCE = 500
 #: How vocabulary A splits a text before encoding: the pattern published with it.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -147,7 +149,7 @@ def align(tokens: list[tuple[list[int], list[int]]], v: Vocabularies) -> Aligned
 def slices_of(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[list, list]]:
     """Ids and texts, so many at once that they have ``chars`` characters; a longer text comes alone."""
     ids, texts, size = [], [], 0
-    for batch in batches:
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
         for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if texts and size + len(t or "") > chars:
                 yield ids, texts

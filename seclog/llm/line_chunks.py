@@ -1,10 +1,9 @@
-"""Removal of passages that repeat across a corpus, found by content-defined anchors.
+"""Removal of passages that repeat across a corpus, found by content-defined chunks.
 
-A text is cut into words. Two kinds of anchors mark places that can be recognised elsewhere:
-chunks of lines or clauses, which end at local minima of a rolling hash, and runs of ``GRAM``
-words that begin at the least hash of ``SPREAD`` neighbouring places. The second kind leaves no
-stretch of ``GRAM + SPREAD`` words without an anchor, with or without punctuation, and both look
-only at nearby words, so a passage has the same anchors wherever it stands.
+A text is cut into words, and a rolling hash runs over the hashes of each word and the one before
+it. A chunk begins where that hash is the least among its neighbours. This depends on a few words
+only, so a passage is cut at the same places wherever it stands, whatever comes before it. The
+words at the beginning of a chunk are its anchor.
 
 Anchors only show where to look. From each one that stands elsewhere too, the two texts are
 compared word by word to both sides, and all that agrees is one passage.
@@ -12,6 +11,8 @@ compared word by word to both sides, and all that agrees is one passage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,12 @@ from seclog.llm.rows import let, packed, quoted, stored, unpacked
 
 #: A word with the marks, line breaks and blanks that end it. Every character is in one.
 WORD = r"[^ .,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+| ++"
-#: Words of an anchor, and places of which one at least begins an anchor.
-GRAM, SPREAD = 16, 32
+#: Words of an anchor, and neighbours on either side whose hashes are no less where a chunk begins.
+GRAM, NEAR = 16, 3
+#: Most words of a chunk. Only where the same words come again and again are chunks cut by this length.
+CHUNK = 32
 #: Words compared on either side of an anchor; where more agree, the next anchor takes over.
-REACH = GRAM + SPREAD + 2
-#: Places searched for anchors in one go.
-SECTION = 2000
+REACH = GRAM + CHUNK + 2
 
 
 def words_of(text: Column) -> Column:
@@ -35,68 +36,25 @@ def joined(words: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, end - start), "")
 
 
-def rolled(h: Column) -> Column:
-    """Hash over each item and the one before it."""
-    return F.transform(h, lambda x, i: F.xxhash64(x, F.when(i > 0, F.get(h, i - 1))))
-
-
-def chunks_of(words: Column) -> Column:
-    """Chunks of lines or clauses as ``array<struct<chunk, lines, at>>``; ``at`` counts the words before."""
-    def chunks(stops: Column) -> Column:
-        """``stops`` has the number of words up to each line's end."""
-        def start(k: Column) -> Column:
-            return F.when(k > 0, F.get(stops, k - 1)).otherwise(0)
-
-        lines = F.transform(stops, lambda stop, k: F.xxhash64(joined(words, start(k), stop)))
-        return let(lines, lambda h: let(rolled(h), lambda r: let(ends(r), lambda e: F.transform(e, lambda end, k: let(
-            F.when(k > 0, F.get(e, k - 1)).otherwise(0), lambda first: F.struct(
-                joined(words, start(first), F.get(stops, end - 1)).alias("chunk"), (end - first).alias("lines"), start(first).alias("at")))))))
-
-    def ends(r: Column) -> Column:
-        """Numbers of lines up to each chunk's end: every local minimum, and the last line."""
-        n = F.size(r)
-        return F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (
-            (i > 1) & (F.get(r, i - 1) < F.get(r, i - 2)) & (F.get(r, i - 1) <= F.get(r, i))))
-
-    n = F.size(words)
-    stops = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | F.substring(F.rtrim(F.get(words, i - 1)), -1, 1).isin(*".,;:!?\n"))
-    return F.when(n > 0, let(stops, chunks)).otherwise(F.array())
-
-
-def line_chunks(text: Column) -> Column:
-    """Chunks of a text as ``array<struct<chunk, lines, at>>``; joined, they give the text again."""
-    return let(words_of(text), chunks_of)
-
-
-def gram_starts(words: Column) -> Column:
-    """Places where an anchor of ``GRAM`` words begins: the least hash of every ``SPREAD`` places."""
-    def least(near: Column, start: Column) -> Column:
-        """The last place of the least hash among those ``near``, which begin at ``start``."""
-        return start + F.size(near) - F.array_position(F.reverse(near), F.array_min(near)).cast("int")
+def chunk_starts(words: Column) -> Column:
+    """Numbers of the words that begin a chunk; the first word always does."""
+    def least(h: Column) -> Column:
+        def is_least(x: Column, i: Column) -> Column:
+            tests = [t for d in range(1, NEAR + 1) for t in (x < F.get(h, i - d), x <= F.get(h, i + d))]
+            return reduce(lambda a, b: a & b, tests)
 
-    def following(r: Column, at: Column) -> Column:
-        """The first smaller hash within ``SPREAD`` places, else the least one there."""
-        return let(F.slice(r, at + 2, SPREAD), lambda near: F.when(
-            F.array_min(near) < F.get(r, at), at + F.array_position(F.transform(near, lambda x: x < F.get(r, at)), True).cast("int"))
-            .otherwise(least(near, at + 1)))
+        return F.filter(F.sequence(F.lit(1), F.size(h) - 1), lambda i: is_least(F.get(h, i), i))
 
-    def section(r: Column, start: Column) -> Column:
-        last = F.least(start + SECTION + SPREAD, F.size(r) - 1)
-        return F.aggregate(F.sequence(start, last), F.array(least(F.slice(r, start + 1, SPREAD), start)), lambda found, _: F.when(
-            F.element_at(found, -1) < last, F.concat(found, F.array(following(r, F.element_at(found, -1))))).otherwise(found))
+    def bounded(starts: Column) -> Column:
+        return F.flatten(F.transform(starts, lambda start, k: F.sequence(start, F.coalesce(F.get(starts, k + 1), F.size(words)) - 1, F.lit(CHUNK))))
 
-    places = F.size(words) - GRAM + 1
-    return F.when(places >= SPREAD, let(F.transform(words, lambda x: F.xxhash64(x)), lambda h: let(F.slice(rolled(h), 1, places), lambda r: F.array_distinct(
-        F.flatten(F.transform(F.sequence(F.lit(0), places - SPREAD, F.lit(SECTION)), lambda start: section(r, start))))))).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i - 1)))
+    return F.when(F.size(words) > 1, let(F.concat(F.array(F.lit(0)), let(hashes, least)), bounded)).otherwise(F.array().cast("array<int>"))
 
 
-def anchors(text: Column, min_chars: int) -> Column:
-    """Both kinds of anchors as ``array<struct<at, hash>>``."""
-    def both(words: Column) -> Column:
-        chunks = F.filter(chunks_of(words), lambda c: (c["lines"] > 1) & (F.length(c["chunk"]) >= min_chars))
-        return F.concat(F.transform(chunks, lambda c: F.struct(c["at"].alias("at"), F.xxhash64(c["chunk"]).alias("hash"))),
-                        F.transform(gram_starts(words), lambda at: F.struct(at.alias("at"), F.xxhash64(joined(words, at, at + GRAM)).alias("hash"))))
-    return let(words_of(text), both)
+def anchors(words: Column) -> Column:
+    """The first words of each chunk as ``array<struct<at, hash>>``."""
+    return F.transform(chunk_starts(words), lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, GRAM)).alias("hash")))
 
 
 def agreeing(words: Column, part: Column, start: Column, at: Column, min_chars: int) -> Column:
@@ -137,7 +95,7 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "d
     """
     own = F.col(f"row.{quoted(text)}")
     whole = packed(docs).withColumn("doc", F.struct(F.col(f"row.{quoted(id_col)}").alias("id"), F.xxhash64(own).alias("print")))
-    places = stored(whole.select("doc", F.explode(anchors(own, min_chars)).alias("a")).select("doc", "a.at", "a.hash"), "anchor-places")
+    places = stored(whole.select("doc", F.explode(let(words_of(own), anchors)).alias("a")).select("doc", "a.at", "a.hash"), "anchor-places")
     first = (places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
              .where("n > 1").select("hash", "first"))
     start = F.greatest(F.min("at") - REACH, F.lit(0), F.col("shift"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seclog.llm import exact_copies, near_duplicates
 from seclog.llm.bpe import Tokenizer
 from seclog.llm.license_scan import scan_licenses
-from seclog.llm.line_chunks import line_chunks, remove_repeated_chunks
+from seclog.llm.line_chunks import CHUNK, chunk_starts, remove_repeated_chunks, words_of
 from seclog.llm.neighbour_index import search
 from seclog.llm.quality_trees import fit_quality, score_quality
 from seclog.llm.shards import assign_shards
@@ -56,9 +56,37 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_chunks_join_to_the_text(docs):
-    joined = F.array_join(F.transform(line_chunks(F.col("text")), lambda c: c["chunk"]), "")
-    assert docs.where(F.col("text").isNotNull() & (joined != F.col("text"))).count() == 0
+def test_words_join_to_the_text_and_chunks_are_bounded(docs):
+    cut = docs.where("text IS NOT NULL").select("text", words_of(F.col("text")).alias("words")).select("text", "words", chunk_starts(F.col("words")).alias("starts"))
+    for text, found, starts in cut.collect():
+        assert "".join(found) == text
+        assert all(0 < b - a <= CHUNK for a, b in itertools.pairwise([*starts, len(found)])) and starts[:1] == [0] * (len(found) > 1)
+
+
+def test_cut_passages_equal_a_plain_comparison(spark):
+    r = random.Random(21)
+    passages = [[w + " " for w in words(r, r.randint(51, 90))] for _ in range(6)]
+    texts = []
+    for _ in range(25):
+        parts = [[w + r.choice([" ", ". ", "\n"]) for w in words(r, r.randint(20, 60))] for _ in range(3)]
+        first, second = r.sample(passages, 2)
+        texts.append([*parts[0], *first, *parts[1], *(second if r.random() < 0.5 else []), *parts[2]])
+    expected = []
+    for k, text in enumerate(texts):
+        gone = set()
+        for earlier in texts[:k]:
+            before = [0] * (len(earlier) + 1)
+            for i, w in enumerate(text):
+                now = [0] * (len(earlier) + 1)
+                for j, other in enumerate(earlier):
+                    if w == other:
+                        now[j + 1] = before[j] + 1
+                        if now[j + 1] > 50:
+                            gone.update(range(i - now[j + 1] + 1, i + 1))
+                before = now
+        expected.append("".join(w for i, w in enumerate(text) if i not in gone))
+    out = remove_repeated_chunks(spark.createDataFrame([(k, "".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).orderBy("doc_id")
+    assert [row["text"] for row in out.collect()] == expected
 
 
 def test_repeated_passage_stays_only_in_its_first_document(docs, empty, texts):

@@ -21,7 +21,7 @@ from seclog.llm.rows import let, packed, quoted, stored, unpacked
 #: A word with the marks, line breaks and blanks that end it. Every character is in one.
 WORD = r"[^ .,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+| ++"
 #: Words of an anchor, and neighbours on either side whose hashes are no less where a chunk begins.
-GRAM, NEAR = 16, 3
+GRAM, NEAR = 12, 4
 #: Most words of a chunk. Only where the same words come again and again are chunks cut by this length.
 CHUNK = 32
 #: Words compared on either side of an anchor; where more agree, the next anchor takes over.
@@ -43,7 +43,7 @@ def chunk_starts(words: Column) -> Column:
             tests = [t for d in range(1, NEAR + 1) for t in (x < F.get(h, i - d), x <= F.get(h, i + d))]
             return reduce(lambda a, b: a & b, tests)
 
-        return F.filter(F.sequence(F.lit(1), F.size(h) - 1), lambda i: is_least(F.get(h, i), i))
+        return F.array_compact(F.transform(h, lambda x, i: F.when(is_least(x, i), i)))
 
     def bounded(starts: Column) -> Column:
         return F.flatten(F.transform(starts, lambda start, k: F.sequence(start, F.coalesce(F.get(starts, k + 1), F.size(words)) - 1, F.lit(CHUNK))))
@@ -96,8 +96,9 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", id_col: str = "d
     own = F.col(f"row.{quoted(text)}")
     whole = packed(docs).withColumn("doc", F.struct(F.col(f"row.{quoted(id_col)}").alias("id"), F.xxhash64(own).alias("print")))
     places = stored(whole.select("doc", F.explode(let(words_of(own), anchors)).alias("a")).select("doc", "a.at", "a.hash"), "anchor-places")
-    first = (places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "at")).alias("first"))
-             .where("n > 1").select("hash", "first"))
+    repeated = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    places = stored(places.join(repeated, "hash"), "repeated-anchors")
+    first = places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"))
     start = F.greatest(F.min("at") - REACH, F.lit(0), F.col("shift"))
     matches = stored(places.join(first, "hash").where(F.struct("doc", "at") != F.col("first"))
                      .groupBy("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))

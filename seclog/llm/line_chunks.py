@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from seclog.llm.rows import let, packed, quoted, stored, unpacked
 
-#: A word with the marks, line breaks and blanks that end it. Every character is in one.
-WORD = r"[^ .,;:!?\n]++[.,;:!?\n]*+ *+|[.,;:!?\n]++ *+| ++"
+#: A word with the blanks and line breaks after it. Every character is in one.
+WORD = r"[^ \n]*+[ \n]++|[^ \n]++"
 #: Words of an anchor, and neighbours on either side whose hashes are no less where a chunk begins.
 GRAM, NEAR = 12, 4
 #: Most words of a chunk. Only where the same words come again and again are chunks cut by this length.
@@ -36,31 +36,33 @@ def joined(words: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, end - start), "")
 
 
-def chunk_starts(words: Column) -> Column:
-    """Numbers of the words that begin a chunk; the first word always does."""
-    def least(h: Column) -> Column:
-        def is_least(x: Column, i: Column) -> Column:
-            tests = [t for d in range(1, NEAR + 1) for t in (x < F.get(h, i - d), x <= F.get(h, i + d))]
-            return reduce(lambda a, b: a & b, tests)
+def rolled(words: Column) -> Column:
+    """Hash of each word and the one before it."""
+    return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i - 1)))
 
-        return F.array_compact(F.transform(h, lambda x, i: F.when(is_least(x, i), i)))
+
+def chunk_starts(h: Column) -> Column:
+    """Numbers of the words that begin a chunk, from the words' rolling hashes; the first word always does."""
+    def is_least(x: Column, i: Column) -> Column:
+        return reduce(lambda a, b: a & b, [t for d in range(1, NEAR + 1) for t in (x < F.get(h, i - d), x <= F.get(h, i + d))])
 
     def bounded(starts: Column) -> Column:
-        return F.flatten(F.transform(starts, lambda start, k: F.sequence(start, F.coalesce(F.get(starts, k + 1), F.size(words)) - 1, F.lit(CHUNK))))
+        return F.flatten(F.transform(starts, lambda start, k: F.sequence(start, F.coalesce(F.get(starts, k + 1), F.size(h)) - 1, F.lit(CHUNK))))
 
-    hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i - 1)))
-    return F.when(F.size(words) > 1, let(F.concat(F.array(F.lit(0)), let(hashes, least)), bounded)).otherwise(F.array().cast("array<int>"))
+    least = F.array_compact(F.transform(h, lambda x, i: F.when(is_least(x, i), i)))
+    return F.when(F.size(h) > 1, let(F.concat(F.array(F.lit(0)), least), bounded)).otherwise(F.array().cast("array<int>"))
 
 
 def anchors(words: Column) -> Column:
     """The first words of each chunk as ``array<struct<at, hash>>``."""
-    return F.transform(chunk_starts(words), lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, GRAM)).alias("hash")))
+    return let(rolled(words), lambda h: F.transform(chunk_starts(h), lambda at: F.struct(
+        at.alias("at"), F.xxhash64(F.get(words, at), F.slice(h, at + 2, GRAM - 1)).alias("hash"))))
 
 
 def agreeing(words: Column, part: Column, start: Column, at: Column, min_chars: int) -> Column:
     """Runs ``first, end`` of ``words`` that equal ``part`` laid at ``start``, hold an anchor of ``at`` and have ``min_chars``."""
-    differ = F.filter(F.sequence(F.lit(0), F.size(part)), lambda i: ~F.coalesce(F.get(part, i) == F.get(words, start + i), F.lit(False)))
-    runs = let(F.concat(F.array(F.lit(-1)), differ), lambda d: F.transform(F.sequence(F.lit(1), F.size(d) - 1), lambda k: F.struct(
+    differ = F.array_compact(F.transform(part, lambda word, i: F.when(~word.eqNullSafe(F.get(words, start + i)), i)))
+    runs = let(F.concat(F.array(F.lit(-1)), differ, F.array(F.size(part))), lambda d: F.transform(F.sequence(F.lit(1), F.size(d) - 1), lambda k: F.struct(
         (start + F.get(d, k - 1) + 1).alias("first"), (start + F.get(d, k)).alias("end"))))
     return F.filter(runs, lambda r: (r["first"] < r["end"]) & F.exists(at, lambda a: (a >= r["first"]) & (a < r["end"]))
                     & (F.length(joined(words, r["first"], r["end"])) >= min_chars))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from seclog.llm import exact_copies, near_duplicates
 from seclog.llm.bpe import Tokenizer
 from seclog.llm.license_scan import scan_licenses
-from seclog.llm.line_chunks import CHUNK, chunk_starts, remove_repeated_chunks, words_of
+from seclog.llm.line_chunks import CHUNK, chunk_starts, remove_repeated_chunks, rolled, words_of
 from seclog.llm.neighbour_index import search
 from seclog.llm.quality_trees import fit_quality, score_quality
+from seclog.llm.rows import let
 from seclog.llm.shards import assign_shards
 from seclog.llm.source_mix import mix_sources
 from seclog.llm.toxic_spans import fit_toxicity, score_toxicity
@@ -57,7 +58,7 @@ def empty(spark):
 
 
 def test_words_join_to_the_text_and_chunks_are_bounded(docs):
-    cut = docs.where("text IS NOT NULL").select("text", words_of(F.col("text")).alias("words")).select("text", "words", chunk_starts(F.col("words")).alias("starts"))
+    cut = docs.where("text IS NOT NULL").select("text", words_of(F.col("text")).alias("words")).select("text", "words", let(rolled(F.col("words")), chunk_starts).alias("starts"))
     for text, found, starts in cut.collect():
         assert "".join(found) == text
         assert all(0 < b - a <= CHUNK for a, b in itertools.pairwise([*starts, len(found)])) and starts[:1] == [0] * (len(found) > 1)

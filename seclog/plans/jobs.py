@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seclog import schemas as S
 from seclog.functions.timecols import MINUTE_US, as_utc, duration_us, in_utc_days
@@ -98,14 +99,19 @@ def usb_replay_job(spark: SparkSession, store: str, batch_id: str, max_hosts: in
 
 
 def stored_feed(spark: SparkSession, store: str, history: DataFrame | None = None,
-                exclude_batch: str | None = None) -> DataFrame:
-    """The stored feed as a change log: ``siem`` alert rows, plus an older history if given."""
-    siem = read_table(spark, store, "siem", S.SIEM).filter(F.col("rule").isNotNull())
+                exclude_batch: str | None = None, rule: str | None = None) -> DataFrame:
+    """The stored feed as a change log: ``siem`` alert rows, plus an older history if given.
+
+    ``exclude_batch`` leaves out what that batch wrote, also after its day has been compacted.
+    """
+    siem = read_table(spark, store, "siem", T.StructType([*S.SIEM.fields, ST.WRITTEN_BY]))
+    siem = siem.filter(F.col("rule").isNotNull() if rule is None else F.col("rule") == rule)
     if exclude_batch is not None:
-        siem = siem.filter(F.col("batch_id") != exclude_batch)
+        siem = siem.filter((F.col("batch_id") != exclude_batch) & (F.coalesce("written_by", "batch_id") != exclude_batch))
     rows = siem.select(*S.ALERT_COLUMNS)
     if history is not None:
-        rows = history.select(*S.ALERT_COLUMNS).unionByName(rows)
+        older = history.select(*S.ALERT_COLUMNS)
+        rows = (older if rule is None else older.filter(F.col("rule") == rule)).unionByName(rows)
     return rows
 
 
@@ -119,12 +125,11 @@ def availability_round_job(spark: SparkSession, store: str, probes: DataFrame, r
     """
     start = as_utc(round_start)
     bid = f"availability-round-{int(start.timestamp() * 1_000_000) // MINUTE_US}"
-    before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid))
+    before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid, rule="availability"))
     changes = AV.availability_step(probes, before, start).persist()
     if not changes.isEmpty():
         ST.write_batch(changes.withColumn("rule", F.lit("availability")), store, ST.SIEM_RULES, bid)
-    incidents = before.filter(F.col("rule") == "availability")
-    return AV.apply_changes(incidents, changes)
+    return AV.apply_changes(before, changes)
 
 
 def security_feed_job(feed_rows: DataFrame, store: str, batch_id: str) -> None:
@@ -165,7 +170,7 @@ def run_all_rules_job(spark: SparkSession, store: str, probes: DataFrame, run_at
         since = run_at - dt.timedelta(minutes=10)
         parts.append(ssh_alerts(stored_syslog_rows(spark, store, since, run_at), run_at=run_at, **SSH_DEFAULTS))
     parts.append(usb_alerts(last_minute_beats(spark, store, run_at), run_at=run_at))
-    before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid))
+    before = feed.latest_view(stored_feed(spark, store, history, exclude_batch=bid, rule="availability"))
     parts.append(AV.availability_step(probes, before, run_at - dt.timedelta(minutes=1))
                  .withColumn("rule", F.lit("availability")))
     rows = parts[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, in_utc_days
-from seclog.operators import anomaly, availability as AV, feed, graph, lateness, reports, sshd_stats as SS
+from seclog.operators import anomaly, availability as AV, feed, graph, lateness, reach, reports, sshd_stats as SS
 from seclog.operators import syslog as SL, syslog_stats as ST, templates, windows as WN
 from seclog.operators.ssh import SSH_DEFAULTS, alert_episodes, next_tick, ssh_alerts
 from seclog.sources.tables import read_alert_history, read_input, read_probes, read_syslog, read_win_arrivals, read_windows_events
@@ -207,6 +207,13 @@ def sudo_after_break_in(spark: SparkSession, root: str, window: str = "60 minute
     return reports.sudo_after_break_in(success_after_failures(spark, root), parse_sudo_fields(spark, root), window)
 
 
+def compromise_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts within reach of broken-into ones by later password logins, hop by hop."""
+    records = _records(spark, root)
+    logins = records.filter(F.col("authentication") == "successful")
+    return reach.reached_hosts(SS.success_after_failures(records), logins, reach.address_owners(read_syslog(spark, root)))
+
+
 def ssh_attempt_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
     return SS.attempt_sessions(_records(spark, root), gap)
 

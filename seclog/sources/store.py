@@ -1,12 +1,19 @@
-"""Writers of the stored tables: partitioned appends, idempotent alert writes, replays.
+"""Writers of the stored tables: partitioned appends, idempotent alert writes, replaced days.
 
 Layout: ``<store>/<table>/event_date=<day>/batch_id=<writer and run>/part-*.parquet``.
 A batch rewrites only its own ``batch_id`` partitions, so a retried batch replaces its
 output instead of duplicating it; alert writes skip ids that are already stored.
+
+Whole days are replaced by a switch: the new files are written beside the old ones, and then one
+small file in ``<store>/_merged`` says which batches they stand for. Readers follow that file, so
+a day always has either its old rows or its new ones, wherever the job stops. Nothing is deleted:
+``replaced_batches`` lists what no reader needs any more.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +21,7 @@ from pyspark.sql import types as T
 
 from seclog import schemas as S
 from seclog.functions.timecols import utc_day
-from seclog.sources.tables import path_exists, read_table
+from seclog.sources.tables import SWITCHED, SWITCHES, merged_path, read_switches, read_table
 
 
 # The siem table has one more partition level: who wrote the rows. Ingest writes sudo
@@ -22,6 +29,8 @@ from seclog.sources.tables import path_exists, read_table
 SIEM_INGEST = "siem/source=ingest"
 SIEM_RULES = "siem/source=rules"
 
+WRITTEN_BY = T.StructField("written_by", T.StringType())
+
 
 def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
@@ -30,54 +39,56 @@ def table_path(store: str, name: str) -> str:
 def write_batch(df: DataFrame, store: str, name: str, batch_id: str) -> None:
     """Write one batch, replacing whatever an earlier attempt of the same batch wrote.
 
-    Days into which the batch has since been merged (see ``replace_dates``) are skipped.
+    Days in which the batch has since been replaced (see ``replace_dates``) are skipped. Every row
+    keeps the batch's name in ``written_by``, also when its day is compacted later.
     """
     out = df
     if "event_date" not in out.columns:
         out = out.withColumn("event_date", utc_day("ts"))
-    merged = merged_batches(df.sparkSession, store, name).filter(F.col("merged_id") == batch_id)
+    merged = read_switches(df.sparkSession, store, name).filter(F.col("merged_id") == batch_id)
     days = [r["day"] for r in merged.select("day").distinct().collect()]
     if days:
         out = out.filter(~F.col("event_date").isin(days))
-    out = out.withColumn("batch_id", F.lit(batch_id))
+    out = out.withColumn("written_by", F.lit(batch_id)).withColumn("batch_id", F.lit(batch_id))
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
         .parquet(table_path(store, name)))
 
 
-MERGED = T.StructType([T.StructField("day", T.DateType()), T.StructField("merged_id", T.StringType())])
+def replaced_batches(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """``day, merged_id``: stored batches of which no reader needs that day's files any more."""
+    return read_switches(spark, store, name).where("merged_id IS NOT NULL").select("day", "merged_id").distinct()
+
+
+def replace_dates(df: DataFrame, store: str, name: str, batch_id: str, dates: list) -> None:
+    """Let the rows of ``df`` stand for everything stored for the given days.
 
+    Days outside the list are left untouched, and a day with no rows left ends up empty. If the
+    job stops before its last step, the old rows stay valid and a rerun starts afresh. A late
+    retry of a replaced batch does not store its rows a second time.
+    """
+    stored = read_table(df.sparkSession, store, name, T.StructType([])).filter(F.col("event_date").isin(dates))
+    _switch_days(df, store, name, batch_id, dates, _batches_of(stored))
 
-def merged_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/_merged/{name.replace('/', '_')}"
 
+def _batches_of(table: DataFrame) -> list:
+    return [tuple(r) for r in table.select("event_date", "batch_id").distinct().collect()]
 
-def merged_batches(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """``day, merged_id``: batches whose rows of a day are now part of another batch."""
-    path = merged_path(store, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], MERGED)
-    return spark.read.schema(MERGED).parquet(path)
 
+def _switch_days(df: DataFrame, store: str, name: str, batch_id: str, dates: list, old: list) -> None:
+    """Write the new rows where readers do not look yet, then name them in place of the ``old`` batches."""
+    new = f"{batch_id}{SWITCHED}{uuid.uuid4().hex[:12]}"
+    rows = df.filter(F.col("event_date").isin(dates))
+    if "written_by" not in df.columns:
+        rows = rows.withColumn("written_by", F.lit(batch_id))
+    rows.withColumn("batch_id", F.lit(new)).write.mode("append").partitionBy("event_date", "batch_id").parquet(table_path(store, name))
+    record_switch(df.sparkSession, store, name, [(day, None, new) for day in dates] + [(day, batch, new) for day, batch in old])
 
-def replace_dates(df: DataFrame, store: str, name: str, batch_id: str, dates: list) -> None:
-    """Replace every stored partition of the given days with the rows of ``df``.
 
-    Each day folder is overwritten as a whole (all batches in it), days outside the list
-    are left untouched, and a day with no rows left ends up empty. The batches replaced are
-    noted first, so that a late retry of one of them does not store its rows a second time.
-    """
-    base = table_path(store, name)
-    stored = read_table(df.sparkSession, store, name, T.StructType([]))
-    (stored.filter(F.col("event_date").isin(dates) & (F.col("batch_id") != batch_id))
-        .select(F.col("event_date").alias("day"), F.col("batch_id").alias("merged_id")).distinct()
-        .write.mode("append").parquet(merged_path(store, name)))
-    for d in dates:
-        day = df.filter(F.col("event_date") == F.lit(d)).drop("event_date")
-        (day.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy("batch_id").parquet(f"{base}/event_date={d.isoformat()}"))
+def record_switch(spark: SparkSession, store: str, name: str, rows: list) -> None:
+    """Append one file to the list that readers follow; it appears as a whole or not at all."""
+    spark.createDataFrame(rows, SWITCHES).coalesce(1).write.mode("append").parquet(merged_path(store, name))
 
 
 def stored_alert_ids(spark: SparkSession, store: str, day=None) -> DataFrame:
@@ -108,25 +119,17 @@ def append_alerts(alerts: DataFrame, store: str, batch_id: str, known_ids: DataF
 
 
 def compact_days(spark: SparkSession, store: str, name: str, schema, dates: list, batch_id: str) -> None:
-    """Rewrite each listed day of a table as one batch of files of an even, useful size.
+    """Rewrite each listed day as one batch of files of an even, useful size, unless it is one already.
 
-    Streams leave one batch folder per micro-batch. The day's rows are first copied to a
-    staging folder made by this call, the day folder is then overwritten from that copy
-    (reading and overwriting one path in a single job is not allowed), and the staging
-    folder is removed. Rows are unchanged; only their files and batch folder change.
-    ``siem`` is compacted by writer: name ``siem/source=ingest`` or ``siem/source=rules``.
+    Rules and streams leave one batch folder per run or micro-batch. Rows are unchanged; only their
+    files and batch folder change. Batches that arrive meanwhile stay as they are. ``siem`` is
+    compacted by writer: name ``siem/source=ingest`` or ``siem/source=rules``.
     """
-    import uuid
-
-    staging = f"{store.rstrip('/')}/_staging/{name.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
-    data_cols = [f.name for f in schema.fields if f.name not in ("event_date", "batch_id", "source")]
-    table = read_table(spark, store, name, schema)
-    for d in dates:
-        day = table.filter(F.col("event_date") == F.lit(d)).select(*data_cols)
-        day.hint("rebalance").write.mode("overwrite").parquet(f"{staging}/{d.isoformat()}")
-    for d in dates:
-        copy = spark.read.schema(day.schema).parquet(f"{staging}/{d.isoformat()}")
-        replace_dates(copy.withColumn("event_date", F.lit(d)), store, name, batch_id, [d])
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(staging)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    columns = [f for f in schema.fields if f.name not in ("event_date", "batch_id", "source", "written_by")]
+    table = read_table(spark, store, name, T.StructType([*columns, WRITTEN_BY])).filter(F.col("event_date").isin(dates))
+    batches = _batches_of(table)
+    of_day = {day: [batch for d, batch in batches if d == day] for day in dates}
+    days = [day for day, found in of_day.items() if len(found) > 1 or any(SWITCHED not in batch for batch in found)]
+    if days:
+        rows = table.filter(F.col("event_date").isin(days)).withColumn("written_by", F.coalesce("written_by", "batch_id")).drop("batch_id")
+        _switch_days(rows.hint("rebalance", F.col("event_date")), store, name, batch_id, days, [b for b in batches if b[0] in days])

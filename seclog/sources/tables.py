@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seclog import schemas as S
@@ -99,6 +100,38 @@ def with_partitions(schema: T.StructType, source: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
+#: Stands in the names of batches that replace others. Readers look at such a batch only once it is listed.
+SWITCHED = "~"
+#: ``into`` replaces the batch ``merged_id`` on that day; without ``merged_id`` it only becomes valid there.
+SWITCHES = T.StructType([T.StructField("day", T.DateType()), T.StructField("merged_id", T.StringType()), T.StructField("into", T.StringType())])
+
+
+def merged_path(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/_merged/{name.replace('/', '_')}"
+
+
+def read_switches(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Which batches of a table have been replaced, by day, and by which."""
+    path = merged_path(store, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SWITCHES)
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(SWITCHES).parquet(path)
+
+
+def _valid(table: DataFrame, store: str, name: str) -> DataFrame:
+    """Rows of the batches that count. The filter names partition columns only, so Spark skips the other files."""
+    parts = {"ingest": f"{name}/source=ingest", "rules": f"{name}/source=rules"} if name == "siem" else {"": name}
+    source = F.col("source") if name == "siem" else F.lit("")
+    batch = F.concat_ws("/", source, F.col("event_date").cast("string"), "batch_id")
+    gone, new = [], []
+    for part, path in parts.items():
+        for day, merged, into in read_switches(table.sparkSession, store, path).collect():
+            (new if merged is None else gone).append(f"{part}/{day}/{merged or into}")
+    listed = table.filter(~F.col("batch_id").contains(SWITCHED) | batch.isin(new)) if new else table.filter(~F.col("batch_id").contains(SWITCHED))
+    return listed.filter(~batch.isin(gone)) if gone else listed
+
+
 def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType) -> DataFrame:
     """A stored table ``<store>/<name>`` partitioned by event_date and batch_id.
 
@@ -110,17 +143,22 @@ def read_table(spark: SparkSession, store: str, name: str, schema: T.StructType)
         return spark.createDataFrame([], full)
     # Writers add folders below the table; drop any listing of it cached in this session.
     spark.catalog.refreshByPath(path)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    return _valid(spark.read.schema(full).option("basePath", path).parquet(path), store, name)
 
 
-def read_syslog_lines(spark: SparkSession, path: str, sender_ip: str | None = None) -> DataFrame:
+def read_syslog_lines(spark: SparkSession, path: str, sender_ip: str | None = None, stream: bool = False,
+                      max_files: int | None = None) -> DataFrame:
     """Landed syslog text files, one received line per row, as ``raw_syslog``.
 
-    ``ts`` is the file's modification time (when the collector wrote it); the sender is
-    the given address, else a ``sender=<address>`` folder in the file's path.
+    A line ends at LF, CR LF or CR. ``ts`` is the file's modification time (when the collector
+    wrote it); the sender is the given address, else a ``sender=<address>`` folder in the file's
+    path, else NULL. With ``stream`` the folder is watched, and a micro-batch takes up to
+    ``max_files`` new files; a file must appear in it as a whole.
     """
-    from pyspark.sql import functions as F
-    lines = spark.read.text(path).select(
+    reader = spark.readStream if stream else spark.read
+    if stream and max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    lines = reader.text(path).select(
         F.col("_metadata.file_modification_time").alias("ts"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("value").alias("message"))

@@ -17,7 +17,8 @@ from seclog.operators import syslog as SL
 from seclog.operators.ssh import SSH_DEFAULTS, rank_connections, ssh_alerts
 from seclog.operators.windows import latest_ts, rank_usb_hosts, select_channels, usb_alerts, usb_events
 from seclog.session import run_folder
-from seclog.sources.tables import read_input, read_syslog, read_table, read_win_arrivals, read_windows_events, stream_table
+from seclog.sources.tables import (read_input, read_syslog, read_syslog_lines, read_table, read_win_arrivals,
+                                   read_windows_events, stream_table)
 from seclog.streaming import jobs
 
 
@@ -44,6 +45,13 @@ def ingest_syslog_stream(spark: SparkSession, root: str, max_files: int | None =
     return read_ingest(spark, store)
 
 
+def ingest_syslog_text(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Everything stored from the syslog text files in a folder, read as a stream."""
+    store, ck = _folders(spark, "ingest-syslog-text")
+    jobs.ingest_syslog_stream(read_syslog_lines(spark, path, stream=True, max_files=max_files), store, ck).awaitTermination()
+    return read_ingest(spark, store)
+
+
 def ingest_windows_stream(spark: SparkSession, root: str, run_at=None) -> DataFrame:
     if run_at is None:
         run_at = latest_ts(read_windows_events(spark, root))

@@ -22,7 +22,7 @@ def test_ingest_tick_replay_export(spark, data_dir, scratch):
     assert main(["compact", "--store", store, "--name", "syslog", "--first", "2026-03-02", "--last", "2026-03-08",
                  "--batch", "c1"], spark) == 0
     syslog = read_table(spark, store, "syslog", S.INGEST_ROWS)
-    assert syslog.count() == n and {r["batch_id"] for r in syslog.select("batch_id").distinct().collect()} == {"c1"}
+    assert syslog.count() == n and {r["batch_id"].split("~")[0] for r in syslog.select("batch_id").distinct().collect()} == {"c1"}
     assert main(["export", "--input", root, "--out", f"{scratch}/json"], spark) == 0
     assert spark.read.text(f"{scratch}/json").count() > 0
     assert main(["query", "--input", root, "--name", "sudo_audit", "--out", f"{scratch}/q"], spark) == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
@@ -180,12 +181,67 @@ def test_compaction_keeps_rows_and_leaves_one_batch(spark, data_dir, scratch):
     compact_days(spark, scratch, "syslog", S.INGEST_ROWS, [day], "compacted-1")
     after = read_table(spark, scratch, "syslog", S.INGEST_ROWS)
     assert sorted(map(tuple, after.drop("batch_id").collect())) == before
-    def batches(day):
-        return sorted(d for d in os.listdir(f"{scratch}/syslog/event_date={day}") if not d.startswith(("_", ".")))
-
-    assert batches("2026-03-04") == ["batch_id=compacted-1"]
-    assert len(batches("2026-03-05")) == 3
-    assert not os.listdir(f"{scratch}/_staging")
+    def files(day):
+        return after.filter(F.col("event_date") == F.lit(day)).select("batch_id", F.input_file_name()).distinct().collect()
+
+    assert [r["batch_id"].split("~")[0] for r in files("2026-03-04")] == ["compacted-1"]
+    assert len({r["batch_id"] for r in files("2026-03-05")}) == 3
+    compact_days(spark, scratch, "syslog", S.INGEST_ROWS, [day], "compacted-2")
+    assert read_table(spark, scratch, "syslog", S.INGEST_ROWS).filter(F.col("batch_id").startswith("compacted-2")).isEmpty()
+
+
+@pytest.mark.parametrize("step", ["write", "switch", "none"])
+def test_stopped_compaction_loses_and_repeats_no_row(spark, scratch, monkeypatch, step):
+    from seclog.sources import store
+
+    days = [dt.date(2026, 3, 4), dt.date(2026, 3, 5)]
+    batches = [spark.createDataFrame([(dt.datetime(2026, 3, d, k, tzinfo=UTC), f"h{k}", None) for d in (4, 5)], "ts timestamp, host string, message string")
+               for k in range(4)]
+    for k, rows in enumerate(batches):
+        store.write_batch(rows, scratch, store.SIEM_RULES, f"run-{k}")
+
+    def stored():
+        return sorted(map(str, read_table(spark, scratch, "siem", S.SIEM).select("ts", "host", "message", "event_date").collect()))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    before = stored()
+    if step == "write":  # the new files of the first day are there, those of the second are not
+        first = read_table(spark, scratch, store.SIEM_RULES, S.SIEM).filter(F.col("event_date") == F.lit(days[0]))
+        first.withColumn("batch_id", F.lit("c~1")).write.mode("append").partitionBy("event_date", "batch_id").parquet(f"{scratch}/{store.SIEM_RULES}")
+    if step == "switch":
+        with monkeypatch.context() as m:
+            m.setattr(store, "record_switch", stop)
+            with pytest.raises(RuntimeError):
+                store.compact_days(spark, scratch, store.SIEM_RULES, S.SIEM, days, "c")
+    assert stored() == before and len(before) == 8
+    store.compact_days(spark, scratch, store.SIEM_RULES, S.SIEM, days, "c")
+    store.write_batch(batches[2], scratch, store.SIEM_RULES, "run-2")
+    assert stored() == before
+    assert read_table(spark, scratch, "siem", S.SIEM).select("event_date", F.input_file_name()).distinct().count() == 2
+    assert store.replaced_batches(spark, scratch, store.SIEM_RULES).count() == 8
+
+
+def test_round_run_again_after_compaction_changes_nothing(spark, scratch):
+    from seclog.sources import store
+    from tests.helpers import at, probe_rows
+
+    # A made-up service with two open incidents; it answers again in the round.
+    open_rows = [(f"{k:064d}", "availability", at(minutes=k), "web", "Host is unreachable.", 80, False, k) for k in (1, 2)]
+    feed = spark.createDataFrame(open_rows, "alert_id string, rule string, ts timestamp, host string, message string, port int, resolved boolean, probe_id long")
+    for k, row in enumerate(open_rows):
+        store.write_batch(feed.filter(F.col("alert_id") == row[0]), scratch, store.SIEM_RULES, f"old-{k}")
+    probes = probe_rows(spark, [(at(minutes=10), 9, "web", 80, True)])
+
+    def unresolved():
+        incidents = jobs.availability_round_job(spark, scratch, probes, at(minutes=10))
+        return [r["alert_id"] for r in incidents.filter("NOT resolved").collect()]
+
+    assert unresolved() == [open_rows[1][0]]
+    n = read_table(spark, scratch, "siem", S.SIEM).count()
+    store.compact_days(spark, scratch, store.SIEM_RULES, S.SIEM, [at().date()], "c")
+    assert unresolved() == [open_rows[1][0]] and read_table(spark, scratch, "siem", S.SIEM).count() == n == 3
 
 
 def test_batch_stored_again_after_compaction_or_reprocessing_adds_nothing(spark, data_dir, scratch):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import re
 
 import pytest
 
@@ -34,7 +35,7 @@ def test_rule_run_prunes_days_and_pushes_time_filter(spark, data_dir, scratch):
     since = run_at - dt.timedelta(minutes=10)
     df = ssh_alerts(jobs.stored_syslog_rows(spark, scratch, since, run_at), run_at=run_at)
     plan = plan_of(df)
-    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert re.search(r"PartitionFilters: \[[^\n]*isnotnull\(event_date", plan)
     assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts" in plan
     assert "ReadSchema: struct<ts:timestamp,sender_ip:string,message:string>" in plan
 

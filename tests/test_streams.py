@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -187,3 +188,25 @@ def test_rows_that_arrive_late_lose_and_change_alerts(spark, scratch):
     got = {(r["rule"], r["host"], r["status"], r["replay_count"], r["stream_count"]) for r in stream_vs_replay_gap(spark, scratch).collect()}
     assert got == {("ssh", "a", "lost", 10, None), ("ssh", "bb", "changed", 11, 10), ("ssh", "dddd", "open", 10, None),
                    ("usb", "pc1", "lost", None, None), ("usb", "pc3", "open", None, None)}
+
+
+def test_text_files_are_ingested_once_across_a_restart(spark, scratch):
+    from seclog.sources.tables import read_syslog_lines
+
+    head = "<38>Mar  4 10:00:00 web1 "
+    lines = [f"{head}sshd[{k}]: Accepted password for root from 192.0.2.7 port 22 ssh2" for k in range(3)]
+    lines += [f"{head}sudo:   bob : TTY=pts/0 ; PWD=/ ; USER=root ; COMMAND=/bin/ls", "", "no header", f"{head}sshd[1]: repeated", f"{head}sshd[1]: repeated", " padded \t"]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for part, end in enumerate(["\n", "\r\n", "\r"]):
+        with open(f"{landing}/{part}.log", "w", newline="") as f:
+            f.writelines(line + end for line in lines[part::3])
+        # Each run stops after what has landed so far; the next one goes on from its checkpoint.
+        stream = read_syslog_lines(spark, landing, stream=True, max_files=1)
+        jobs.ingest_syslog_stream(stream, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    raw = spark.createDataFrame([(None, "syslog", None, line) for line in lines], S.RAW_SYSLOG)
+    columns = [c for c in S.INGEST_COLUMNS if c not in ("ts", "event_date")]
+    expected = SL.ingest_rows(raw).select(*columns).collect()
+    stored = read_ingest(spark, f"{scratch}/store")
+    assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, expected)) and len(expected) > 9
+    assert stored.where("ts IS NULL OR event_date != to_date(ts)").isEmpty()

@@ -22,29 +22,39 @@ from seclog.llm.source_mix import mix_sources
 LEAST_QUALITY = 0.5
 
 
+#: Columns that the stages work on.
+USED = ("doc_id", "text", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all other columns that no operator gives to its own."""
+    return docs.toDF(*(c if c in USED else f"input {k}" for k, c in enumerate(docs.columns)))
+
+
 def _as_before(result: DataFrame, docs: DataFrame) -> DataFrame:
-    return result.select(*map(quoted, docs.columns))
+    """The columns of ``docs`` from the result of an operator on ``_apart(docs)``."""
+    return result.select(*(F.col(quoted(c if c in USED else f"input {k}")).alias(c) for k, c in enumerate(docs.columns)))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     trees = fit_quality(docs, read_table(spark, root, "labels"))
-    return _as_before(score_quality(docs, trees).where(F.col("quality_score") >= LEAST_QUALITY), docs)
+    return _as_before(score_quality(_apart(docs), trees).where(F.col("quality_score") >= LEAST_QUALITY), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages that an earlier document has."""
-    return _as_before(remove_repeated_chunks(docs), docs)
+    return _as_before(remove_repeated_chunks(_apart(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    return _as_before(keep_one_of_each(_apart(docs)), docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated or left out so that small sources weigh more than their size."""
-    return _as_before(mix_sources(docs), docs)
+    return _as_before(mix_sources(_apart(docs)), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each task first folds the copies it sees into one record per text. The records are then
 partitioned by hash into spill files in the shared folder; a bucket too large for a table in
-memory is partitioned again by the next digits of the hash, until every bucket fits. A bucket's
+memory is partitioned again by the next digits of the hash, until every bucket fits. Where a bucket
+is too large since many tasks saw the same text, its records are dealt out and folded again. A bucket's
 task inserts its records into an open-addressing table that compares complete texts.
 """
 
@@ -85,23 +86,42 @@ def fold_copies(table_bytes: int):
     return fold
 
 
+def inserted(rows: pa.Table) -> ContentTable:
+    table = ContentTable()
+    for batch in rows.select(FOLDED.names).to_batches(max_chunksize=1000):
+        for row in zip(*(batch.column(k) for k in range(4))):
+            table.add(*(x.as_py() for x in row))
+    return table
+
+
+def fold_part(rows: pa.Table) -> pa.Table:
+    """For ``applyInArrow``: one record per distinct text of a part of a bucket."""
+    folded = pa.Table.from_batches(inserted(rows).batches(), schema=FOLDED)
+    return folded.append_column("bucket", pa.array([rows.column("bucket")[0].as_py()] * len(folded), pa.string()))
+
+
 def spill(records: DataFrame, bucket_bytes: int, first_buckets: int) -> DataFrame:
-    """``records`` with the ``bucket`` each belongs to; no bucket holds more than ``bucket_bytes``.
+    """``records`` with the ``bucket`` each belongs to; a bucket beyond ``bucket_bytes`` has a single record.
 
-    Buckets that are too large are written again, spread over 16 more each. A bucket with
-    copies of a single text can't be split and needn't be: its table holds one text.
+    Buckets that are too large are written again. Those with several texts are spread over 16
+    more each. Copies of a single text are dealt into parts that fit, two records or more in
+    each, and every part is folded into one record.
     """
     level, fitting, buckets = 0, [], first_buckets
     rest = stored(records.withColumn("bucket", F.concat_ws(".", F.pmod(F.xxhash64(F.lit(0), "content"), F.lit(buckets)))), "spill-0")
     while True:
-        sizes = rest.groupBy("bucket").agg(F.sum(F.length("content")).alias("bytes"), F.min("print").alias("low"), F.max("print").alias("high"))
-        large = stored(sizes.where((F.col("bytes") > bucket_bytes) & (F.col("low") != F.col("high"))).select("bucket"), "large-buckets")
+        sizes = rest.groupBy("bucket").agg(F.sum(F.length("content")).alias("bytes"), F.count(F.lit(1)).alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
+        large = stored(sizes.where((F.col("bytes") > bucket_bytes) & (F.col("n") > 1)).select(
+            "bucket", (F.col("low") == F.col("high")).alias("same"), F.least(F.ceil(F.col("bytes") / bucket_bytes), F.floor(F.col("n") / 2)).alias("parts")), "large-buckets")
         if large.isEmpty():
             return _union([*fitting, rest])
         level += 1
         fitting.append(rest.join(large, "bucket", "left_anti"))
         again = F.concat_ws(".", "bucket", F.pmod(F.xxhash64(F.lit(level), "content"), F.lit(16)))
-        rest = stored(rest.join(large, "bucket", "left_semi").withColumn("bucket", again), f"spill-{level}")
+        spread = rest.join(large.where("NOT same"), "bucket", "left_semi").withColumn("bucket", again)
+        dealt = rest.join(large.where("same"), "bucket").withColumn("part", F.pmod(F.xxhash64(F.lit(level), "keep_id", "copies"), F.col("parts")))
+        folded = dealt.drop("same", "parts").groupBy("bucket", "part").applyInArrow(fold_part, f"{RECORDS}, bucket string")
+        rest = stored(spread.unionByName(folded), f"spill-{level}")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -130,10 +150,7 @@ def find_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id", buc
     buckets = spill(records, bucket_bytes, 1 + int(2 * size / bucket_bytes))
 
     def merge(rows: pa.Table) -> pa.Table:
-        table = ContentTable()
-        for batch in rows.select(FOLDED.names).to_batches(max_chunksize=1000):
-            for row in zip(*(batch.column(k) for k in range(4))):
-                table.add(*(x.as_py() for x in row))
+        table = inserted(rows)
         return pa.table({"print": [r[1] for r in table.records], "keep_id": pa.array([r[2] for r in table.records], pa.int64()),
                          "group_size": pa.array([r[3] for r in table.records], pa.int64())})
 

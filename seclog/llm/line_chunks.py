@@ -65,7 +65,7 @@ def agreeing(words: Column, part: Column, start: Column, at: Column, min_chars:
     runs = let(F.concat(F.array(F.lit(-1)), differ, F.array(F.size(part))), lambda d: F.transform(F.sequence(F.lit(1), F.size(d) - 1), lambda k: F.struct(
         (start + F.get(d, k - 1) + 1).alias("first"), (start + F.get(d, k)).alias("end"))))
     return F.filter(runs, lambda r: (r["first"] < r["end"]) & F.exists(at, lambda a: (a >= r["first"]) & (a < r["end"]))
-                    & (F.length(joined(words, r["first"], r["end"])) >= min_chars))
+                    & ((r["end"] - r["first"] >= min_chars) | (F.length(joined(words, r["first"], r["end"])) >= min_chars)))
 
 
 def without(words: Column, runs: Column) -> Column:

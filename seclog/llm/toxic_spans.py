@@ -35,6 +35,12 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCORES = "doc_id long, score double, spans array<struct<start:int,end:int,p:double>>"
 
 
+def lowered(text: str) -> str:
+    """Lower case of the same length: the few letters whose lower case is longer stay."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+
+
 def forms(word: str) -> tuple[str, ...]:
     """The word itself and its beginnings of 4 to 6 letters."""
     return word, word[:4] + "-", word[:5] + "-", word[:6] + "-"
@@ -119,7 +125,7 @@ def tag(texts: list[str], field: Field, emissions: dict[str, float]) -> list[np.
     words, lengths, sizes = [], [], []
     for t in texts:
         before = len(words)
-        for line in t.lower().split("\n"):
+        for line in lowered(t).split("\n"):
             found = WORD.findall(line)
             words += found
             lengths.append(len(found))
@@ -156,7 +162,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, runs:
     def doc_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t, y in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
-                found = sorted({f for w in set(WORD.findall(t.lower())) for f in forms(w)})
+                found = sorted({f for w in set(WORD.findall(lowered(t))) for f in forms(w)})
                 yield pa.RecordBatch.from_pydict({"form": pa.array(found, pa.string()), "y": pa.array([y] * len(found), pa.float64())})
 
     counted = known.mapInArrow(doc_forms, "form string, y double").groupBy("form").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("toxic"))
@@ -166,7 +172,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, runs:
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in batch.column(0).to_pylist():
-                words = WORD.findall(t.lower())
+                words = WORD.findall(lowered(t))
                 tags = [int(not telling.isdisjoint(forms(w))) for w in words]
                 starts = range(0, len(words), RUN_WORDS)
                 yield pa.RecordBatch.from_pydict({
@@ -215,7 +221,7 @@ def score_toxicity(docs: DataFrame, field: Field, least: float = 0.5, text: str
                 for t, p in zip(texts, tag(texts, field, emissions)):
                     scores.append(1 / (1 + np.exp(-np.clip(np.dot(summary(p), field.curve), -30, 30))))
                     bad = set(np.flatnonzero(p >= least).tolist())
-                    spans.append([{"start": m.start(), "end": m.end(), "p": float(p[k])} for k, m in enumerate(WORD.finditer(t.lower())) if k in bad] if bad else [])
+                    spans.append([{"start": m.start(), "end": m.end(), "p": float(p[k])} for k, m in enumerate(WORD.finditer(lowered(t))) if k in bad] if bad else [])
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, shape.field(2).type)], schema=shape)
 
     return docs.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), F.col(quoted(text)).alias("text")).mapInArrow(run, SCORES)

@@ -229,3 +229,20 @@ def test_scores_learned_from_labels(spark, docs, empty):
 def test_license_scan_of_odd_rows(docs, empty):
     assert scan_licenses(docs).where("spans IS NOT NULL AND n_words >= 0").count() == docs.count()
     assert scan_licenses(empty).count() == 0
+
+
+def test_copies_of_one_text_are_not_brought_into_one_task(spark):
+    # 200 tasks saw the same text; a bucket holds about ten copies of it.
+    common, others = b"common text " * 8, [b"other %d" % k for k in range(40)]
+    rows = [(common, "c", k, 3) for k in range(200)] + [(t, t.decode(), 500 + k, 1) for k, t in enumerate(others)] + [(common, "c", None, 1)]
+    records = spark.createDataFrame(rows, exact_copies.RECORDS)
+    found = exact_copies.spill(records, 1000, 2)
+    assert found.groupBy("bucket").agg(F.sum(F.length("content")).alias("size")).agg(F.max("size")).first()[0] <= 1000
+    total = found.groupBy("print").agg(F.sum("copies"), F.max("keep_id")).collect()
+    assert {tuple(r) for r in total} == {("c", 601, 199), *((t.decode(), 1, 500 + k) for k, t in enumerate(others))}
+
+
+def test_toxic_spans_fit_letters_with_a_longer_lower_case():
+    from seclog.llm.toxic_spans import lowered
+
+    assert lowered("\u0130ABC \u0130x \u00c9") == "\u0130abc \u0130x \u00e9"

@@ -79,3 +79,4 @@ RECENT_ONLY_HOURS = 72
 SSH_MESSAGE_PREFIX = "Failed SSH connections in last 10 min: "
 USB_MESSAGE = "Newly discovered USB device."
 DOWN_MESSAGE = "Host is unreachable."
+UNCHECKED_MESSAGE = "Service is no longer checked."

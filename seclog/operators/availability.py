@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions import patterns as P
-from seclog.functions.alerts import incident_alert_id
-from seclog.functions.timecols import HOUR_US, MINUTE_US, as_utc, micros, seconds_between, utc_day, utc_minute
+from seclog.functions.alerts import alert_id, incident_alert_id, ts_key
+from seclog.functions.timecols import HOUR_US, MINUTE_US, as_utc, duration_us, micros, seconds_between, utc_day, utc_minute
 
 SERVICE = ["host", "port"]
 
@@ -212,3 +212,21 @@ def availability_daily(probes: DataFrame) -> DataFrame:
     return (c.groupBy(*SERVICE, utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("checks"), F.sum(F.col("is_up").cast("long")).alias("up_checks"))
             .withColumn("availability", F.col("up_checks") / F.col("checks")))
+
+
+def silent_periods(checks: DataFrame, silence: str = "10 minutes") -> DataFrame:
+    """``host, port, last_check_ts, ts`` wherever a service's next check comes more than ``silence`` later, or never.
+
+    ``ts`` is when the silence had lasted that long. Checks are first reduced to the first and last
+    one of each stretch of ``silence``, within which no service can fall silent.
+    """
+    limit = duration_us(silence)
+    spans = checks.groupBy(*SERVICE, F.floor(micros("ts") / F.lit(limit)).alias("span")).agg(F.min("ts").alias("first"), F.max("ts").alias("last_check_ts"))
+    following = F.lead("first").over(Window.partitionBy(*SERVICE).orderBy("span"))
+    ends = spans.withColumn("gap", micros(following) - micros("last_check_ts")).filter(F.col("gap").isNull() | (F.col("gap") > limit))
+    return ends.select(*SERVICE, "last_check_ts", F.timestamp_micros(micros("last_check_ts") + F.lit(limit)).alias("ts"))
+
+
+def unchecked_alerts(silent: DataFrame) -> DataFrame:
+    return silent.select("*", F.lit("unchecked").alias("rule"), F.lit(P.UNCHECKED_MESSAGE).alias("message"),
+                         alert_id(F.lit("unchecked"), "host", "port", ts_key("last_check_ts")).alias("alert_id"))

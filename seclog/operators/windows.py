@@ -128,3 +128,23 @@ def shipping_delay(events: DataFrame, arrivals: DataFrame, event_ids=P.USB_EVENT
         F.count(F.lit(1)).alias("events"), F.max("delay").alias("max_delay_s"), F.sum("late").alias("missed_usb"))
     return totals.join(exact_median(rows, "_key", "delay", "median_delay_s"), "_key").select(
         "host", "day", "events", "median_delay_s", "max_delay_s", "missed_usb")
+
+
+def record_gaps(events: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """Runs of record numbers that are missing between two received events of one machine's channel.
+
+    Numbers are first put in order within stretches of ``span``. Only the ends of stretches and of
+    gaps are then ordered over the whole channel, so a busy one does not meet in one task.
+    """
+    channel = ["host", "log_name"]
+    numbers = events.filter(F.col("host.name").isNotNull()).groupBy(
+        F.lower("host.name").alias("host"), "log_name", F.floor(F.col("record_number") / F.lit(span)).alias("stretch"), "record_number").agg(
+        F.max("ts").alias("before_ts"), F.min("ts").alias("after_ts"))
+    following = F.struct(F.col("record_number").alias("number"), F.col("after_ts").alias("ts"))
+    within = Window.partitionBy(*channel, "stretch").orderBy("record_number")
+    ends = numbers.withColumns({"next": F.lead(following).over(within), "first": F.lag("record_number").over(within).isNull()}).filter(
+        F.col("first") | F.col("next").isNull() | (F.col("next.number") > F.col("record_number") + 1))
+    across = F.lead(following).over(Window.partitionBy(*channel).orderBy("record_number"))
+    gaps = ends.withColumn("next", F.coalesce("next", across)).filter(F.col("next.number") > F.col("record_number") + 1)
+    return gaps.select(*channel, (F.col("record_number") + 1).alias("first_missing"), (F.col("next.number") - 1).alias("last_missing"),
+                       (F.col("next.number") - F.col("record_number") - 1).alias("missing"), "before_ts", F.col("next.ts").alias("after_ts"))

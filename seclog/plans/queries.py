@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, in_utc_days
-from seclog.operators import anomaly, availability as AV, feed, graph, lateness, reach, reports, sshd_stats as SS
+from seclog.operators import anomaly, availability as AV, feed, graph, lateness, networks, reach, reports, sshd_stats as SS
 from seclog.operators import syslog as SL, syslog_stats as ST, templates, windows as WN
 from seclog.operators.ssh import SSH_DEFAULTS, alert_episodes, next_tick, ssh_alerts
 from seclog.sources.tables import read_alert_history, read_input, read_probes, read_syslog, read_win_arrivals, read_windows_events
@@ -214,6 +214,11 @@ def compromise_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.reached_hosts(SS.success_after_failures(records), logins, reach.address_owners(read_syslog(spark, root)))
 
 
+def attacking_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Networks that send at least 1% of all failed logins, not counting smaller listed ones in them."""
+    return networks.attacking_networks(_records(spark, root).filter(F.col("authentication") == "failure"))
+
+
 def ssh_attempt_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
     return SS.attempt_sessions(_records(spark, root), gap)
 
@@ -266,6 +271,11 @@ def usb_device_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return WN.usb_devices(read_windows_events(spark, root))
 
 
+def windows_record_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Record numbers that a machine's channel gave out but that never reached the store."""
+    return WN.record_gaps(read_windows_events(spark, root))
+
+
 def windows_event_summary(spark: SparkSession, root: str) -> DataFrame:
     return WN.event_summary(read_windows_events(spark, root))
 

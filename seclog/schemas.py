@@ -110,5 +110,5 @@ USB_ALERT_COLUMNS = ["host", "message", "ts", "rule", "alert_id"]
 SIEM = T.StructType(
     list(ALERTS.fields)
     + [f for f in INGEST_ROWS.fields if f.name not in {"ts", "host", "message", "event_date"}]
-    + [T.StructField("change", T.StringType())]
+    + [T.StructField("change", T.StringType()), T.StructField("last_check_ts", T.TimestampType())]
 )

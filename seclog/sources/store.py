@@ -13,6 +13,7 @@ a day always has either its old rows or its new ones, wherever the job stops. No
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -133,3 +134,14 @@ def compact_days(spark: SparkSession, store: str, name: str, schema, dates: list
     if days:
         rows = table.filter(F.col("event_date").isin(days)).withColumn("written_by", F.coalesce("written_by", "batch_id")).drop("batch_id")
         _switch_days(rows.hint("rebalance", F.col("event_date")), store, name, batch_id, days, [b for b in batches if b[0] in days])
+
+
+def revise_days(spark: SparkSession, store: str, name: str, schema, dates: list, revise: Callable[[DataFrame], DataFrame], batch_id: str) -> None:
+    """Let ``revise(rows)`` stand for the stored rows of the given days, of which it gets all columns of ``schema``.
+
+    Batches that arrive meanwhile stay as they are. Rows that ``revise`` adds need no ``written_by``.
+    """
+    columns = [f for f in schema.fields if f.name not in ("event_date", "batch_id", "source", "written_by")]
+    table = read_table(spark, store, name, T.StructType([*columns, WRITTEN_BY])).filter(F.col("event_date").isin(dates))
+    rows = revise(table.withColumn("written_by", F.coalesce("written_by", "batch_id")).drop("batch_id"))
+    _switch_days(rows.withColumn("written_by", F.coalesce("written_by", F.lit(batch_id))), store, name, batch_id, dates, _batches_of(table))

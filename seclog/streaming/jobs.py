@@ -26,10 +26,13 @@ from seclog import schemas as S
 from seclog.functions import patterns as P
 from seclog.functions.alerts import sudo_alert_id
 from seclog.operators import syslog as SL
+from seclog.operators.availability import silent_periods, unchecked_alerts
 from seclog.operators.ssh import counted_rows, rank_counts
+from seclog.operators.sshd_stats import success_after_failures
 from seclog.operators.windows import rank_usb_hosts, select_channels
 from seclog.session import ship_package
 from seclog.sources.store import SIEM_INGEST, SIEM_RULES, write_batch
+from seclog.streaming.recent import start_judging
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -183,6 +186,43 @@ def failed_login_counts(stored_counts: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("failures"), F.count(F.lit(1)).alias("sources"))
 
 
+# ---------------------------------------------------------------------------
+# Rules that wait for what follows an event
+# ---------------------------------------------------------------------------
+
+BREAK_INS = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("host", T.StringType()), T.StructField("rhost", T.StringType()),
+    T.StructField("user", T.StringType()), T.StructField("failures", T.LongType()),
+])
+
+
+def break_in_stream(stored_stream: DataFrame, store: str, checkpoint: str, limit: int = 10, window: str = "10 minutes",
+                    delay: str = "1 minute", trigger: dict | None = None, writer: str | None = None) -> StreamingQuery:
+    """Accepted logins from an address that had just failed ``limit`` times or more, as they happen.
+
+    Appends the rows of ``success_after_failures`` to the ``break_ins`` table. Failures count in
+    whatever order they arrive, until any stored row is ``delay`` later than the login.
+    """
+    wr = writer or writer_name("break-ins", checkpoint)
+    return start_judging(
+        stored_stream, lambda df: SL.connection_records(df).select("ts", "host", "rhost", "user", "authentication"),
+        lambda records: success_after_failures(records, limit, window),
+        lambda df, epoch: write_batch(df, store, "break_ins", batch_id(wr, epoch)), checkpoint, delay, window, trigger or AVAILABLE_NOW)
+
+
+def unchecked_services_stream(probes_stream: DataFrame, store: str, checkpoint: str, silence: str = "10 minutes",
+                              delay: str = "1 minute", trigger: dict | None = None, writer: str | None = None) -> StreamingQuery:
+    """One alert in ``siem`` for each time that a service goes without a check for longer than ``silence``.
+
+    Checks of other services move time on, so the alert does not wait for the service's next one.
+    """
+    wr = writer or writer_name("unchecked-services", checkpoint)
+    return start_judging(
+        probes_stream, lambda df: df.filter(F.col("is_up").isNotNull()).select("ts", "host", "port"),
+        lambda checks: unchecked_alerts(silent_periods(checks, silence)),
+        lambda df, epoch: write_batch(df, store, SIEM_RULES, batch_id(wr, epoch)), checkpoint, delay, silence, trigger or AVAILABLE_NOW)
+
+
 # ---------------------------------------------------------------------------
 # Stateful availability
 # ---------------------------------------------------------------------------

@@ -90,6 +90,20 @@ def availability_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_alerts(spark, store, "availability", S.INCIDENT_COLUMNS + ["change"])
 
 
+def break_in_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted logins after many failures that the continuous job had flagged by the newest line."""
+    store, ck = _folders(spark, "break-in-stream")
+    jobs.break_in_stream(SL.stored_syslog(stream_table(spark, root, "raw_syslog")), store, ck).awaitTermination()
+    return read_table(spark, store, "break_ins", jobs.BREAK_INS).select(*jobs.BREAK_INS.names)
+
+
+def unchecked_services_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Silent periods of services that the continuous job had reported by the newest check."""
+    store, ck = _folders(spark, "unchecked-services-stream")
+    jobs.unchecked_services_stream(stream_table(spark, root, "probes"), store, ck).awaitTermination()
+    return read_alerts(spark, store, "unchecked", ["host", "port", "last_check_ts", "ts"])
+
+
 def failed_login_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     store, ck = _folders(spark, "failed-login-counts")
     stored = SL.stored_syslog(stream_table(spark, root, "raw_syslog"))

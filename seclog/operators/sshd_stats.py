@@ -159,8 +159,8 @@ def success_after_failures(records: DataFrame, limit: int = 10, window: str = "1
             .select("ts", "host", "rhost", "user", F.col("failures").cast("long").alias("failures")))
 
 
-def attempt_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of one address on one host: records at most ``gap`` apart.
+def in_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Records with the ``start`` of their session: records of one address on one host, at most ``gap`` apart.
 
     Records are bucketed by ``gap``; two records in one bucket are less than ``gap``
     apart, so a bucket never splits a session. Session starts are found over bucket
@@ -175,8 +175,12 @@ def attempt_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
         "_start", F.when(prev_hi.isNull() | ((micros("_lo") - micros(prev_hi)) > F.lit(g)), F.col("_lo")))
     starts = starts.withColumn("start", F.last("_start", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0))).select("host", "rhost", "_b", "start")
-    joined = rec.join(starts, ["host", "rhost", "_b"], "inner")
-    return joined.groupBy("host", "rhost", "start").agg(
+    return rec.join(starts, ["host", "rhost", "_b"], "inner")
+
+
+def attempt_sessions(records: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """One row per session (see ``in_sessions``): its length, outcomes and user names."""
+    return in_sessions(records, gap).groupBy("host", "rhost", "start").agg(
         F.max("ts").alias("end"),
         F.count(F.lit(1)).alias("records"),
         F.sum((F.col("authentication") == FAILURE).cast("long")).alias("failures"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.timecols import MINUTE_US, as_utc, ceil_datetime, floor_datetime, in_utc_days
-from seclog.operators import anomaly, availability as AV, feed, graph, lateness, networks, reach, reports, sshd_stats as SS
+from seclog.operators import anomaly, attacks, availability as AV, feed, graph, lateness, networks, reach, reports, sshd_stats as SS
 from seclog.operators import syslog as SL, syslog_stats as ST, templates, windows as WN
 from seclog.operators.ssh import SSH_DEFAULTS, alert_episodes, next_tick, ssh_alerts
 from seclog.sources.tables import read_alert_history, read_input, read_probes, read_syslog, read_win_arrivals, read_windows_events
@@ -214,6 +214,13 @@ def compromise_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.reached_hosts(SS.success_after_failures(records), logins, reach.address_owners(read_syslog(spark, root)))
 
 
+def attack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each SSH attack got: a login after its failures, a privileged command, a USB device."""
+    kernel = SL.stored_syslog(read_syslog(spark, root)).filter((F.col("program") == "kernel") & F.col("message").contains("USB device number"))
+    windows = WN.usb_events(ingest_windows_events(spark, root)).select(F.col("host.name").alias("host"), "ts")
+    return attacks.attack_sequences(_records(spark, root), parse_sudo_fields(spark, root).select("host", "ts"), kernel.select("host", "ts"), windows)
+
+
 def attacking_networks(spark: SparkSession, root: str) -> DataFrame:
     """Networks that send at least 1% of all failed logins, not counting smaller listed ones in them."""
     return networks.attacking_networks(_records(spark, root).filter(F.col("authentication") == "failure"))

@@ -1,4 +1,4 @@
-"""How far each SSH attack on a host got: many failures, then a login, a privileged command, a USB device."""
+"""Patterns in the times of SSH records: how far each attack got, and who comes back at regular intervals."""
 
 from __future__ import annotations
 
@@ -49,3 +49,21 @@ def attack_sequences(records: DataFrame, sudo: DataFrame, kernel_usb: DataFrame,
     steps = steps.select(*SESSION, "login_ts", "sudo_ts", F.least("kernel_ts", "windows_ts").alias("usb_ts"))
     reached = [F.col(c).isNotNull().cast("int") for c in ("login_ts", "sudo_ts", "usb_ts")]
     return attacks.drop("since").join(steps, SESSION, "left").withColumn("stage", F.lit(1) + reached[0] + reached[1] + reached[2])
+
+
+def regular_contacts(records: DataFrame, least: int = 10, share: float = 0.8, tolerance: int = 10) -> DataFrame:
+    """Addresses that contact a host at regular intervals, however long these are.
+
+    A contact is a session of records at most a minute apart, so an address has one a minute at most and
+    its times fit one task. ``regular_share`` of the times between contacts lie within ``tolerance`` percent
+    of their median ``period_s``.
+    """
+    pair = ["host", "rhost"]
+    starts = in_sessions(records, "1 minute").select(*pair, "start").distinct()
+    step = micros("start") - F.lag(micros("start")).over(Window.partitionBy(*pair).orderBy("start"))
+    found = starts.withColumn("step", step).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("contacts"), F.median("step").alias("period"), F.collect_list("step").alias("steps"),
+        F.min("start").alias("first_ts"), F.max("start").alias("last_ts")).filter(F.col("contacts") >= least)
+    near = F.filter("steps", lambda s: F.abs(s - F.col("period")) * 100 <= F.col("period") * tolerance)
+    return found.withColumn("regular_share", F.size(near) / F.size("steps")).filter(F.col("regular_share") >= share).select(
+        *pair, "contacts", (F.col("period") / 1_000_000).alias("period_s"), "regular_share", "first_ts", "last_ts")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
-from seclog.operators.attacks import attack_sequences
+from seclog.operators.attacks import attack_sequences, regular_contacts
 from tests.helpers import at
 
 HOUR = dt.timedelta(hours=1)
@@ -44,3 +45,17 @@ def test_sequences_equal_a_plain_scan(spark):
     expected = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row) for row in plain_sequences(records, sudo, kernel, windows, 2)]
     assert {row[-1] for row in expected} == {1, 2, 3, 4} and sorted(map(str, found)) == sorted(map(str, expected))
     assert attack_sequences(frames[0].limit(0), *frames[1:]).count() == 0
+
+
+def test_regular_contacts_stand_out(spark):
+    r = random.Random(9)
+    # Made-up visits: every 40 minutes with some jitter and repeats, every 3 days, and at random times.
+    visits = {"198.51.100.1": [40 * k + r.random() for k in range(50)], "198.51.100.2": [4320 * k for k in range(12)],
+              "198.51.100.3": [r.randrange(9000) for _ in range(80)], "198.51.100.4": [10 * k for k in range(9)]}
+    records = [(at(minutes=m, seconds=s), "h", rhost, None) for rhost, minutes in visits.items() for m in minutes for s in (0, 0, 30)]
+    found = {row["rhost"]: row for row in regular_contacts(spark.createDataFrame(records, "ts timestamp, host string, rhost string, authentication string")).collect()}
+    assert set(found) == {"198.51.100.1", "198.51.100.2"}
+    steps = [b - a for a, b in zip(visits["198.51.100.1"], visits["198.51.100.1"][1:])]
+    row = found["198.51.100.1"]
+    assert row["contacts"] == 50 and abs(row["period_s"] - 60 * statistics.median(steps)) < 1e-3 and row["regular_share"] == 1
+    assert found["198.51.100.2"]["period_s"] == 4320 * 60 and found["198.51.100.2"]["first_ts"] == at().replace(tzinfo=None)

@@ -21,7 +21,7 @@ from seclog.operators.ssh import SSH_DEFAULTS, ssh_alerts
 from seclog.operators.windows import select_channels, usb_alerts
 from seclog.sources import store as ST
 from seclog.sources.tables import read_table
-from seclog.streaming.jobs import ingest_batch, sudo_siem_rows
+from seclog.streaming.jobs import ingest_batch, sudo_siem_rows, syslog_rows
 
 
 def ingest_syslog_job(raw: DataFrame, store: str, batch_id: str) -> None:
@@ -39,13 +39,8 @@ def reprocess_syslog_range_job(raw: DataFrame, store: str, first_date, last_date
     first, last = _as_date(first_date), _as_date(last_date)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     rows = raw.filter(in_utc_days("ts", first, last))
-    routed = SL.ingest_rows(rows).persist()
-    try:
-        ST.replace_dates(routed.filter(F.col("destination") == "syslog").select(*S.INGEST_COLUMNS),
-                         store, "syslog", batch_id, days)
-        ST.replace_dates(sudo_siem_rows(routed), store, ST.SIEM_INGEST, batch_id, days)
-    finally:
-        routed.unpersist()
+    ST.replace_dates(syslog_rows(rows), store, "syslog", batch_id, days)
+    ST.replace_dates(sudo_siem_rows(rows), store, ST.SIEM_INGEST, batch_id, days)
 
 
 def _as_date(v) -> dt.date:

@@ -58,8 +58,15 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str =
 # Ingest
 # ---------------------------------------------------------------------------
 
-def sudo_siem_rows(routed: DataFrame) -> DataFrame:
+def syslog_rows(raw: DataFrame) -> DataFrame:
+    """Received lines as the ``syslog`` table stores them."""
+    return SL.ingest_rows(raw).filter(F.col("destination") == "syslog").select(*S.INGEST_COLUMNS)
+
+
+def sudo_siem_rows(raw: DataFrame) -> DataFrame:
     """Sudo lines routed to the security feed, with their parsed fields and a stable id."""
+    # Other lines can't have the program name sudo, so their headers need no parsing.
+    routed = SL.ingest_rows(raw.filter(F.col("message").contains("sudo")))
     s = SL.sudo_fields(routed.filter(F.col("destination") == "siem"))
     return s.select(
         F.lit("sudo").alias("rule"), sudo_alert_id("host", "ts", "message").alias("alert_id"),
@@ -67,13 +74,13 @@ def sudo_siem_rows(routed: DataFrame) -> DataFrame:
 
 
 def ingest_batch(raw: DataFrame, store: str, bid: str) -> None:
-    """Normalise, drop noise, route and store one batch of received lines."""
-    routed = SL.ingest_rows(raw).persist()
-    try:
-        write_batch(routed.filter(F.col("destination") == "syslog").select(*S.INGEST_COLUMNS), store, "syslog", bid)
-        write_batch(sudo_siem_rows(routed), store, SIEM_INGEST, bid)
-    finally:
-        routed.unpersist()
+    """Normalise, drop noise, route and store one batch of received lines.
+
+    The lines are read once for each table. Parsed lines held in memory would take many times
+    the size of their files.
+    """
+    write_batch(syslog_rows(raw), store, "syslog", bid)
+    write_batch(sudo_siem_rows(raw), store, SIEM_INGEST, bid)
 
 
 def ingest_syslog_stream(raw_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,

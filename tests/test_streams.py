@@ -15,6 +15,8 @@ from seclog.sources.tables import read_table, stream_input
 from seclog.streaming import jobs
 from seclog.streaming.runs import read_alerts, read_ingest
 from tests.compare import same_rows, spark_rows
+from tests.helpers import raw_lines
+from tests.test_normalize import GOLDEN
 
 
 def stage(df, folder, parts, order="ts"):
@@ -210,3 +212,16 @@ def test_text_files_are_ingested_once_across_a_restart(spark, scratch):
     stored = read_ingest(spark, f"{scratch}/store")
     assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, expected)) and len(expected) > 9
     assert stored.where("ts IS NULL OR event_date != to_date(ts)").isEmpty()
+
+
+def test_ingest_stream_holds_no_parsed_lines_in_memory(spark, scratch, monkeypatch):
+    lines = raw_lines(spark, GOLDEN)
+    lines.write.parquet(f"{scratch}/src")
+
+    def persist(*_):
+        raise AssertionError("parsed lines are many times larger than their files")
+
+    monkeypatch.setattr(type(lines), "persist", persist)
+    stream = stream_input(spark, f"{scratch}/src", S.RAW_SYSLOG)
+    jobs.ingest_syslog_stream(stream, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    assert same(read_ingest(spark, f"{scratch}/store"), SL.ingest_rows(lines).select(*S.INGEST_COLUMNS))

@@ -14,6 +14,9 @@ from seclog.operators import syslog as SL
 from seclog.plans import jobs
 from seclog.plans import queries as Q
 from seclog.sources.tables import read_table
+from seclog.streaming.runs import read_ingest
+from tests.helpers import T0, raw_lines
+from tests.test_normalize import GOLDEN
 
 UTC = dt.timezone.utc
 
@@ -261,3 +264,20 @@ def test_batch_stored_again_after_compaction_or_reprocessing_adds_nothing(spark,
     jobs.reprocess_syslog_range_job(r, scratch, day, day, "again")
     jobs.ingest_syslog_job(r, scratch, "first")
     assert (rows("syslog", S.INGEST_ROWS), rows("siem", S.SIEM)) == before
+
+
+@pytest.mark.parametrize("job", ["ingest", "reprocess"])
+def test_stored_lines_are_not_held_in_memory(spark, scratch, monkeypatch, job):
+    lines = raw_lines(spark, GOLDEN + [None, "sudo without a header"])
+
+    def persist(*_):
+        raise AssertionError("parsed lines are many times larger than their files")
+
+    monkeypatch.setattr(type(lines), "persist", persist)
+    if job == "ingest":
+        jobs.ingest_syslog_job(lines, scratch, "lines")
+    else:
+        jobs.reprocess_syslog_range_job(lines, scratch, T0, T0, "lines")
+    stored = read_ingest(spark, scratch).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, SL.ingest_rows(lines).select(*S.INGEST_COLUMNS).collect()))
+    assert {r["destination"] for r in stored} == {"syslog", "siem"}
